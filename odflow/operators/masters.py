@@ -182,3 +182,55 @@ def prepare_masters(distances: DataFrame, locations: DataFrame, exceptions: Data
     )
     small = all(row["count"] <= limit for row in probe)
     return Masters(distances=dist, coordinates=coords, exceptions=exc, broadcast=small)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+def _decode(text: str) -> str:
+    from odflow.plans.od_sql import decode_sql
+
+    return decode_sql(text)
+
+
+DECODE_LOCATIONS_SQL = f"""
+SELECT ap_cd_val, latitude, longitude, {_decode('latitude')} AS latitude_decimal,
+       {_decode('longitude')} AS longitude_decimal
+FROM location_master"""
+
+AIRPORT_COORDINATES_SQL = "WITH d AS (" + DECODE_LOCATIONS_SQL + """)
+SELECT ap_cd_val, lat, lon FROM (
+  SELECT ap_cd_val, latitude_decimal AS lat, longitude_decimal AS lon,
+         row_number() OVER (PARTITION BY ap_cd_val ORDER BY latitude_decimal, longitude_decimal) AS rn
+  FROM d WHERE latitude_decimal IS NOT NULL AND longitude_decimal IS NOT NULL) WHERE rn = 1"""
+
+DISTANCE_MASTER_CLEAN_SQL = """
+SELECT airport_origin_code, airport_destination_code, MIN(distance_in_km) AS distance_in_km
+FROM distance_master WHERE distance_in_km IS NOT NULL GROUP BY 1, 2"""
+
+DUPLICATE_DISTANCE_KEYS_SQL = """
+SELECT airport_origin_code, airport_destination_code, COUNT(*) AS row_count,
+       COUNT(DISTINCT distance_in_km) AS distinct_values, MIN(distance_in_km) AS min_km,
+       MAX(distance_in_km) AS max_km, COUNT(DISTINCT distance_in_km) > 1 AS conflicting
+FROM distance_master GROUP BY 1, 2 HAVING COUNT(*) >= 2"""
+
+ASYMMETRIC_DISTANCES_SQL = "WITH c AS (" + DISTANCE_MASTER_CLEAN_SQL + """)
+SELECT x.airport_origin_code AS a, x.airport_destination_code AS b, x.distance_in_km AS ab_km,
+       y.distance_in_km AS ba_km, x.distance_in_km - y.distance_in_km AS difference
+FROM c x JOIN c y ON x.airport_origin_code = y.airport_destination_code
+                 AND x.airport_destination_code = y.airport_origin_code
+WHERE x.airport_origin_code < x.airport_destination_code AND x.distance_in_km <> y.distance_in_km"""
+
+LOCATION_CONFLICTS_SQL = "WITH d AS (" + DECODE_LOCATIONS_SQL + """)
+SELECT ap_cd_val, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE latitude_decimal IS NOT NULL AND longitude_decimal IS NOT NULL) AS decodable_rows,
+       COUNT(DISTINCT CASE WHEN latitude_decimal IS NOT NULL AND longitude_decimal IS NOT NULL
+                           THEN struct_pack(a := latitude_decimal, b := longitude_decimal) END) AS distinct_positions,
+       COUNT(DISTINCT CASE WHEN latitude_decimal IS NOT NULL AND longitude_decimal IS NOT NULL
+                           THEN struct_pack(a := latitude_decimal, b := longitude_decimal) END) > 1 AS conflicting
+FROM d GROUP BY ap_cd_val HAVING COUNT(*) >= 2"""
+
+LOCATION_DECODE_FAILURES_SQL = "WITH d AS (" + DECODE_LOCATIONS_SQL + """),
+ok AS (SELECT DISTINCT ap_cd_val FROM d WHERE latitude_decimal IS NOT NULL AND longitude_decimal IS NOT NULL)
+SELECT ap_cd_val, latitude, longitude, latitude_decimal IS NOT NULL AS latitude_ok,
+       longitude_decimal IS NOT NULL AS longitude_ok, ap_cd_val NOT IN (SELECT ap_cd_val FROM ok) AS airport_lost
+FROM d WHERE latitude_decimal IS NULL OR longitude_decimal IS NULL"""

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.config import AS_WRITTEN, DEFAULT, JOURNEY_BASIS, Options
-from odflow.operators import classify, journeys
+from odflow.operators import bookings, classify, journeys, masters, routes, traffic
 from odflow.operators.masters import Masters, prepare_masters
 from odflow.plans.od import classified, derive_od
+from odflow.session import table_home
 from odflow.sources.tables import Inputs, read_inputs
 
 
@@ -127,3 +128,299 @@ def od_output_journey_basis_lazy(spark: SparkSession, sf_dir: str) -> DataFrame:
 def od_output_as_written(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The O&D table with the legacy decoding, labels and itinerary text."""
     return od_output_lazy(spark, sf_dir, AS_WRITTEN)
+
+
+def od_output(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Derive the O&D table, replace ``PNR_OD_OUTPUT`` and return it as written."""
+    from odflow.plans.od import run_od_job, read_output
+
+    metrics = run_od_job(spark, sf_dir, table_home(spark, "od_output", sf_dir))
+    return read_output(spark, metrics["path"])
+
+
+def od_output_journey_basis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The O&D table with the whole-journey collapse rule, written and read back."""
+    from odflow.plans.od import run_od_job, read_output
+
+    metrics = run_od_job(spark, sf_dir, table_home(spark, "od_output_journey_basis", sf_dir), JOURNEY_BASIS)
+    return read_output(spark, metrics["path"])
+
+
+def od_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One-row summary of an O&D run."""
+    from odflow.operators.audit import run_audit
+
+    inputs = _inputs(spark, sf_dir)
+    rows = classified(inputs.segments, _masters(inputs), DEFAULT)
+    return run_audit(spark, rows, inputs.segments, inputs.distances, inputs.locations, inputs.exceptions)
+
+
+def collapse_basis_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Segments whose reported O&D differs between the two collapse rules.
+
+    Both decisions are taken on the same enriched rows in one pass, so no
+    row pairing or second derivation is needed.
+    """
+    inputs = _inputs(spark, sf_dir)
+    rows = journeys.enrich_journeys(inputs.segments, _masters(inputs), DEFAULT)
+    running = classify.collapse_test(DEFAULT)
+    whole = classify.collapse_test(JOURNEY_BASIS)
+    def label(c):
+        own = classify.pair_label(F.col("orig_ap_cd"), F.col("destn_ap_cd"))
+        return F.when(c, classify.pair_label(F.col("od_orig"), F.col("od_dest"))).otherwise(own)
+
+    def km(c):
+        return F.when(c, F.col("od_distance")).otherwise(F.col("segment_distance"))
+
+    out = rows.select(
+        "PNRHash", "SEG_SEQ_NBR",
+        label(running).alias("running_true_od"), km(running).alias("running_distance"),
+        label(whole).alias("journey_true_od"), km(whole).alias("journey_distance"),
+    )
+    same = out["running_true_od"].eqNullSafe(out["journey_true_od"]) & out["running_distance"].eqNullSafe(
+        out["journey_distance"])
+    return out.where(~same)
+
+
+def collapse_rate_by_carrier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per operating carrier, the share of legs reported under their journey's O&D."""
+    rows = _classified(spark, sf_dir).where(F.col("OPT_ALN_CD").isNotNull())
+    return rows.groupBy("OPT_ALN_CD").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if(F.col("collapsed")).alias("collapsed_legs"),
+        F.count_if(F.col("is_break_sum") >= 1).alias("by_exception"),
+    ).withColumn("collapse_rate", F.col("collapsed_legs") / F.col("legs"))
+
+
+def true_od_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reported segments and kilometres per true O&D label."""
+    out = od_output_lazy(spark, sf_dir).where(F.col("true_od").isNotNull())
+    return out.groupBy("true_od").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_distinct("PNR").alias("bookings"),
+        F.count_if(F.coalesce(F.col("IssueAirlineCode") == "EY", F.lit(False))).alias("home_legs"),
+        F.sum(F.col("true_od_distance").cast(journeys.KM_DECIMAL)).cast("double").alias("reported_km"),
+    )
+
+
+def online_od_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Home-carrier legs and journey kilometres per online O&D label."""
+    out = od_output_lazy(spark, sf_dir).where(F.col("online_od").isNotNull())
+    return out.groupBy("online_od").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_distinct("PNR").alias("bookings"),
+        F.sum(F.col("online_od_distance").cast(journeys.KM_DECIMAL)).cast("double").alias("online_km"),
+    )
+
+
+def journey_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per booking: endpoints, distances, exceptions, collapses, itinerary."""
+    from odflow.operators.bookings import journey_summary as summarize
+
+    return summarize(_classified(spark, sf_dir))
+
+
+# --- traffic, routes and bookings ------------------------------------------
+
+
+def _segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from odflow.sources.tables import read_table, table_path
+
+    return read_table(spark, table_path(sf_dir, "pnr_segments"), "pnr_segments")
+
+
+def _both(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Masters]:
+    inputs = _inputs(spark, sf_dir)
+    return inputs.segments, _masters(inputs)
+
+
+def airport_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Departures, arrivals and departing passengers per airport code."""
+    return traffic.airport_traffic(_segments(spark, sf_dir))
+
+
+def route_leg_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Legs, passenger legs, bookings and resolved distance per directed route."""
+    return traffic.route_leg_volume(*_both(spark, sf_dir))
+
+
+def carrier_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Legs, passengers, kilometres and revenue passenger kilometres per carrier."""
+    return traffic.carrier_traffic(*_both(spark, sf_dir))
+
+
+def daily_departures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Legs and passengers per origin airport per flight date."""
+    return traffic.daily_departures(_segments(spark, sf_dir))
+
+
+def cabin_mix_by_route(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passengers per cabin on each directed route."""
+    return traffic.cabin_mix_by_route(_segments(spark, sf_dir))
+
+
+def codeshare_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Legs sold by one carrier and operated by another."""
+    return traffic.codeshare_legs(_segments(spark, sf_dir))
+
+
+def special_service_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Segments per leading service-request code of their remarks."""
+    return traffic.special_service_counts(_segments(spark, sf_dir))
+
+
+def top_destinations_per_origin(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each origin's three destinations with the most legs."""
+    return traffic.top_destinations_per_origin(_segments(spark, sf_dir))
+
+
+def duplicate_segment_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Segment rows delivered more than once, identical in every column."""
+    return traffic.duplicate_segment_rows(_segments(spark, sf_dir))
+
+
+def late_segment_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per load day, rows that landed over a day after their booking's first row."""
+    return traffic.late_segment_rows(_segments(spark, sf_dir))
+
+
+def unknown_airports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flown airport codes the location master does not know."""
+    inputs = _inputs(spark, sf_dir)
+    return traffic.unknown_airports(inputs.segments, inputs.locations, inputs.distances)
+
+
+def great_circle_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Great-circle distance of every directed pair flown."""
+    return routes.great_circle_routes(*_both(spark, sf_dir))
+
+
+def great_circle_backfill_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Complete distance table for the flown pairs, written and read back."""
+    from odflow.sources.sinks import overwrite
+
+    path = table_home(spark, "great_circle_backfill_table", sf_dir)
+    overwrite(routes.great_circle_backfill_table(*_both(spark, sf_dir)), path)
+    return spark.read.parquet(path)
+
+
+def unresolved_leg_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flown pairs left without any distance, and why."""
+    return routes.unresolved_leg_pairs(*_both(spark, sf_dir))
+
+
+def master_vs_great_circle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each published distance next to its great-circle distance."""
+    return routes.master_vs_great_circle(_masters(_inputs(spark, sf_dir)))
+
+
+def distance_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Least-squares line of published against great-circle distance."""
+    return routes.distance_regression(_masters(_inputs(spark, sf_dir)))
+
+
+def missing_distance_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted published-style distance of flown pairs the master lacks."""
+    return routes.missing_distance_prediction(*_both(spark, sf_dir))
+
+
+def decode_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Location master coordinates as signed decimal degrees."""
+    return masters.decode_locations(_inputs(spark, sf_dir).locations)
+
+
+def airport_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One coordinate pair per airport code."""
+    return masters.airport_coordinates(_inputs(spark, sf_dir).locations)
+
+
+def distance_master_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One published distance per directed pair."""
+    return masters.distance_master_clean(_inputs(spark, sf_dir).distances)
+
+
+def duplicate_distance_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Directed pairs listed more than once in the distance master."""
+    return masters.duplicate_distance_keys(_inputs(spark, sf_dir).distances)
+
+
+def asymmetric_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Airport pairs whose published distance differs by direction."""
+    return masters.asymmetric_distances(_inputs(spark, sf_dir).distances)
+
+
+def location_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Airport codes listed more than once and whether their positions agree."""
+    return masters.location_conflicts(_inputs(spark, sf_dir).locations)
+
+
+def location_decode_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Location rows whose coordinates do not decode."""
+    return masters.location_decode_failures(_inputs(spark, sf_dir).locations)
+
+
+def backtrack_exception_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each backtrack pair is flown and by how many bookings."""
+    inputs = _inputs(spark, sf_dir)
+    return traffic.backtrack_exception_hits(inputs.segments, inputs.exceptions)
+
+
+def round_trip_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per journey origin, the share of journeys returning to it."""
+    return bookings.round_trip_share(_segments(spark, sf_dir))
+
+
+def journey_length_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Journeys per number of legs."""
+    return bookings.journey_length_distribution(_segments(spark, sf_dir))
+
+
+def journey_od_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Journeys, legs and passengers per journey pair."""
+    return bookings.journey_od_volume(_segments(spark, sf_dir))
+
+
+def top_od_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty journey pairs with the most journeys."""
+    return bookings.top_od_pairs(_segments(spark, sf_dir))
+
+
+def monthly_od_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Journeys per journey pair per month of departure."""
+    return bookings.monthly_od_trend(_segments(spark, sf_dir))
+
+
+def country_od_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Journeys between the countries of their endpoints."""
+    inputs = _inputs(spark, sf_dir)
+    return bookings.country_od_matrix(inputs.segments, inputs.locations)
+
+
+def online_share_by_od(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each journey pair's legs flown by the home carrier."""
+    return bookings.online_share_by_od(_segments(spark, sf_dir))
+
+
+def journey_circuity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per journey, distance flown against the origin-destination distance."""
+    return bookings.journey_circuity(*_both(spark, sf_dir))
+
+
+def connection_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Connections per via airport, inbound origin and outbound destination."""
+    return bookings.connection_flows(_segments(spark, sf_dir))
+
+
+def connection_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Connections and connecting bookings per airport."""
+    return bookings.connection_points(_segments(spark, sf_dir))
+
+
+def open_jaw_journeys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Journeys with a surface gap between legs."""
+    return bookings.open_jaw_journeys(_segments(spark, sf_dir))
+
+
+def sequence_tie_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bookings whose leg order is ambiguous."""
+    return bookings.sequence_tie_audit(_segments(spark, sf_dir))

@@ -27,3 +27,52 @@ def derive_od(segments: DataFrame, masters: Masters, opts: Options = DEFAULT) ->
     repeating master rows changes nothing.
     """
     return to_output(classified(segments, masters, opts), opts)
+
+
+OUTPUT_TABLE = "PNR_OD_OUTPUT"
+
+
+def run_od_job(spark, base_dir: str, output_dir: str, opts: Options = DEFAULT, fmt: str = "parquet") -> dict:
+    """Read the four inputs, derive the O&D table and replace ``PNR_OD_OUTPUT``.
+
+    The inputs are read with declared schemas; a missing required column
+    raises before anything is written.  The table is written partitioned by
+    booking bucket so later refreshes can replace whole bookings.  Returns
+    the run's metrics: input and output row counts and the legs lacking a
+    published leg or journey distance, gathered during the write itself.
+    """
+    import os
+
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from odflow.operators.audit import row_counts
+    from odflow.sources.sinks import BUCKET, booking_bucket, overwrite
+    from odflow.sources.tables import read_inputs
+
+    inputs = read_inputs(spark, base_dir, fmt)
+    masters = masters_of(inputs, opts)
+    observed = Observation("od_output")
+    rows = classified(inputs.segments, masters, opts).observe(
+        observed,
+        F.count(F.lit(1)).alias("output_rows"),
+        F.count_if(F.col("master_km").isNull()).alias("missing_master_leg"),
+        F.count_if(F.col("od_master_km").isNull()).alias("missing_master_journey"),
+    )
+    out = to_output(rows, opts).withColumn(BUCKET, booking_bucket(F.col("PNR")))
+    path = os.path.join(output_dir, OUTPUT_TABLE)
+    overwrite(out, path, fmt, [BUCKET])
+    metrics = dict(observed.get)
+    counts = row_counts(distance_rows=inputs.distances, location_rows=inputs.locations,
+                        backtrack_rows=inputs.exceptions)
+    metrics.update(counts)
+    metrics["segment_rows"] = metrics["output_rows"]
+    metrics["path"] = path
+    return metrics
+
+
+def read_output(spark, path: str, fmt: str = "parquet"):
+    """The written O&D table without its bucket column."""
+    from odflow.sources.sinks import BUCKET
+
+    return spark.read.format(fmt).load(path).drop(BUCKET)

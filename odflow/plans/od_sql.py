@@ -171,8 +171,8 @@ JOURNEY_ITINERARY_SQL = od_base_sql() + """
 SELECT PNRHash, SEG_SEQ_NBR, journey_operating FROM cls"""
 
 COLLAPSE_BASIS_DIFF_SQL = (
-    "WITH r AS (" + od_base_sql().replace("WITH ", "", 1) + " SELECT _rid, PNRHash, SEG_SEQ_NBR, true_od, "
-    "true_od_distance FROM cls), j AS (" + od_base_sql(basis="journey").replace("WITH ", "", 1)
+    "WITH r AS (" + od_base_sql() + " SELECT _rid, PNRHash, SEG_SEQ_NBR, true_od, "
+    "true_od_distance FROM cls), j AS (" + od_base_sql(basis="journey")
     + " SELECT _rid, true_od, true_od_distance FROM cls) "
     """SELECT r.PNRHash, r.SEG_SEQ_NBR, r.true_od AS running_true_od, r.true_od_distance AS running_distance,
        j.true_od AS journey_true_od, j.true_od_distance AS journey_distance

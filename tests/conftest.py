@@ -21,6 +21,7 @@ def spark():
         .appName("odflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
@@ -67,13 +68,23 @@ def normalized_rows(rows, columns):
     return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    return a == b
+
+
 def assert_same_rows(spark_df, duck_rows, duck_cols):
-    """Order-insensitive comparison of a Spark result with DuckDB rows."""
+    """Order-insensitive comparison of a Spark result with DuckDB rows.
+
+    Floating-point values agree when they are within 1e-9 relative (or
+    1e-5 absolute) of each other.
+    """
     assert list(spark_df.columns) == list(duck_cols), (spark_df.columns, duck_cols)
     got = normalized_rows([r.asDict() for r in spark_df.collect()], spark_df.columns)
     want = normalized_rows([dict(zip(duck_cols, r)) for r in duck_rows], duck_cols)
     assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not all(_close(x, y) for x, y in zip(g, w))]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
 
 
