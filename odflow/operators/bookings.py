@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from odflow.config import HOME_CARRIER
 from odflow.operators.journeys import BOOKING, KM_DECIMAL, LEG_ORDER, leg_order, with_pair_distance
-from odflow.operators.masters import Masters, airport_countries
+from odflow.operators.masters import Masters, airport_countries, broadcast_if_small
 from odflow.plans.od_sql import LEG_ORDER_SQL
 
 
@@ -94,7 +94,7 @@ def monthly_od_trend(segments: DataFrame) -> DataFrame:
 
 def country_od_matrix(segments: DataFrame, locations: DataFrame) -> DataFrame:
     """Journeys between the countries of each journey's endpoints."""
-    countries = F.broadcast(airport_countries(locations))
+    countries = broadcast_if_small(airport_countries(locations))
     j = journeys_only(booking_stats(segments))
     o = countries.select(F.col("ap_cd_val").alias("od_orig"), F.col("ctry_cd").alias("orig_country"))
     d = countries.select(F.col("ap_cd_val").alias("od_dest"), F.col("ctry_cd").alias("dest_country"))

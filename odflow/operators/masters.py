@@ -234,3 +234,13 @@ ok AS (SELECT DISTINCT ap_cd_val FROM d WHERE latitude_decimal IS NOT NULL AND l
 SELECT ap_cd_val, latitude, longitude, latitude_decimal IS NOT NULL AS latitude_ok,
        longitude_decimal IS NOT NULL AS longitude_ok, ap_cd_val NOT IN (SELECT ap_cd_val FROM ok) AS airport_lost
 FROM d WHERE latitude_decimal IS NULL OR longitude_decimal IS NULL"""
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
+    """``df`` hinted for broadcast only after a bounded check that it is small.
+
+    The check reads at most ``max_rows + 1`` rows; beyond that the join is
+    left to the planner, which shuffles both sides.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df

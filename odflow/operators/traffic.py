@@ -209,8 +209,10 @@ def late_segment_rows(segments: DataFrame) -> DataFrame:
 
 def unknown_airports(segments: DataFrame, locations: DataFrame, distances: DataFrame) -> DataFrame:
     """Flown codes absent from the location master, with their traffic."""
+    from odflow.operators.masters import broadcast_if_small
+
     traffic = airport_traffic(segments).select("airport", "departures", "arrivals")
-    known = F.broadcast(locations.select(F.col("ap_cd_val").alias("airport")).distinct())
+    known = broadcast_if_small(locations.select(F.col("ap_cd_val").alias("airport")).distinct())
     in_master = distances.select(F.col("airport_origin_code").alias("airport")).unionByName(
         distances.select(F.col("airport_destination_code").alias("airport"))
     ).distinct().withColumn("in_distance_master", F.lit(True))

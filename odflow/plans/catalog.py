@@ -424,3 +424,77 @@ def open_jaw_journeys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sequence_tie_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bookings whose leg order is ambiguous."""
     return bookings.sequence_tie_audit(_segments(spark, sf_dir))
+
+
+# --- change data capture, history and validation ----------------------------
+
+
+def _changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from odflow.sources.tables import read_changes
+
+    return read_changes(spark, sf_dir)
+
+
+def segment_dedup_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest delivered version of each segment, written and read back."""
+    from odflow.operators.cdc import segment_dedup_latest as dedup
+    from odflow.sources.sinks import BUCKET, booking_bucket, overwrite
+
+    path = table_home(spark, "segment_dedup_latest", sf_dir)
+    rows = dedup(_segments(spark, sf_dir)).withColumn(BUCKET, booking_bucket(F.col("PNRHash")))
+    overwrite(rows, path, partition_by=[BUCKET])
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def change_feed_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each change number of the change feed once."""
+    from odflow.operators.cdc import change_feed_dedup as dedup
+
+    return dedup(_changes(spark, sf_dir))
+
+
+def change_activity_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Booking changes per UTC day and kind."""
+    from odflow.operators.cdc import change_activity_daily as daily
+
+    return daily(_changes(spark, sf_dir))
+
+
+def segment_changes_merge_result(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current segment table after the whole change feed (computed, not stored)."""
+    from odflow.operators.cdc import segment_changes_merge as merge
+
+    return merge(_segments(spark, sf_dir), _changes(spark, sf_dir))
+
+
+def od_output_history(spark: SparkSession, sf_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Add today's (UTC) snapshot of the O&D table to its history and return the history.
+
+    Earlier snapshots stay readable by their ``snapshot`` value; running
+    again on the same day replaces that day's snapshot only.
+    """
+    import datetime
+
+    from odflow.plans.refresh import read_od_snapshot, write_od_snapshot
+
+    label = snapshot or datetime.datetime.now(datetime.timezone.utc).date().isoformat()
+    path = table_home(spark, "od_output_history", sf_dir)
+    write_od_snapshot(od_output_lazy(spark, sf_dir), path, label)
+    return read_od_snapshot(spark, path)
+
+
+def segment_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantine segments failing the O&D job's checks, one row per failed check.
+
+    Passing rows are written on unchanged next to the quarantine table; the
+    quarantine is returned as written.
+    """
+    from odflow.operators.validation import split_valid
+    from odflow.sources.sinks import overwrite
+
+    inputs = _inputs(spark, sf_dir)
+    passed, failed = split_valid(inputs.segments, inputs.locations)
+    home = table_home(spark, "segment_validation", sf_dir)
+    overwrite(failed, f"{home}/quarantine")
+    overwrite(passed, f"{home}/passed")
+    return spark.read.parquet(f"{home}/quarantine")

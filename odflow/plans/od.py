@@ -75,4 +75,6 @@ def read_output(spark, path: str, fmt: str = "parquet"):
     """The written O&D table without its bucket column."""
     from odflow.sources.sinks import BUCKET
 
-    return spark.read.format(fmt).load(path).drop(BUCKET)
+    from odflow.operators.classify import OUTPUT_COLUMNS
+
+    return spark.read.format(fmt).load(path).select(*OUTPUT_COLUMNS)

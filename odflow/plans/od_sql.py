@@ -232,3 +232,20 @@ SELECT (SELECT COUNT(*) FROM pnr_segments) AS segment_rows,
          WHERE PNRHash IS NOT NULL AND SEG_SEQ_NBR IS NOT NULL GROUP BY PNRHash, SEG_SEQ_NBR HAVING COUNT(*) > 1))
          AS tied_sequence_rows
 FROM cls"""
+
+
+def _over(table_sql: str, base: str) -> str:
+    """``base`` (a WITH chain over pnr_segments) run over another segment table."""
+    return "WITH seg_input AS (" + table_sql + "), " + base.replace("pnr_segments", "seg_input")[len("WITH "):]
+
+
+def od_after_changes_sql() -> str:
+    from odflow.operators.cdc import SEGMENT_CHANGES_MERGE_SQL
+
+    return _over(SEGMENT_CHANGES_MERGE_SQL, od_base_sql()) + OUTPUT_SELECT
+
+
+def od_month_refresh_sql(month: str = "2026-03") -> str:
+    sel = (f" WHERE PNRHash IN (SELECT PNRHash FROM pnr_segments WHERE PNRHash IS NOT NULL"
+           f" AND strftime(fl_dt, '%Y-%m') = '{month}')")
+    return od_base_sql() + OUTPUT_SELECT + sel

@@ -50,7 +50,8 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list
 
 
 def replace_partitions(
-    spark: SparkSession, rows: DataFrame, path: str, partition_col: str, fmt: str = "parquet"
+    spark: SparkSession, rows: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
+    touched: list | None = None,
 ) -> None:
     """Replace exactly the partitions of ``path`` that ``rows`` holds values for.
 
@@ -61,6 +62,10 @@ def replace_partitions(
     partition overwrite; untouched partitions are never rewritten.  A rerun
     with the same input writes the same partitions again, so a stop between
     the two steps is repaired by running the job again.
+
+    ``touched`` lists partition values that must be replaced even when
+    ``rows`` has nothing left for them; those partitions are overwritten
+    with an empty file set.
     """
     stage = os.path.join(os.path.dirname(path.rstrip("/")), f".stage-{os.path.basename(path)}-{uuid.uuid4().hex}")
     overwrite(rows, stage, fmt, [partition_col])
@@ -73,6 +78,11 @@ def replace_partitions(
         .partitionBy(partition_col)
         .save(path)
     )
+    if touched:
+        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        empty = spark.createDataFrame([], staged.drop(partition_col).schema)
+        for value in sorted(set(touched) - present):
+            empty.write.format(fmt).mode("overwrite").save(os.path.join(path, f"{partition_col}={value}"))
     remove_own_folder(spark, stage)
 
 
