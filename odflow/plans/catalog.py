@@ -8,6 +8,8 @@ includes writing a table write it under the session's checkpoint folder
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -498,3 +500,68 @@ def segment_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     overwrite(failed, f"{home}/quarantine")
     overwrite(passed, f"{home}/passed")
     return spark.read.parquet(f"{home}/quarantine")
+
+
+# --- streams -----------------------------------------------------------------
+
+
+def _stream_home(spark: SparkSession, job: str, sf_dir: str) -> str:
+    """A new folder for one run of a stream: its checkpoint and sink live there."""
+    import uuid
+
+    return os.path.join(table_home(spark, job, sf_dir), f"run-{uuid.uuid4().hex}")
+
+
+def stream_route_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running leg and passenger counts per route over the segment stream."""
+    from odflow.streaming.jobs import route_counts_stream, segment_stream
+
+    home = _stream_home(spark, "stream_route_counts", sf_dir)
+    out = os.path.join(home, "route_counts")
+    route_counts_stream(segment_stream(spark, sf_dir, "pnr_segments.parquet"), out, os.path.join(home, "ckpt"))
+    return spark.read.parquet(out)
+
+
+def stream_hourly_load_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Segment rows, bookings and passengers per load hour over the segment stream."""
+    from odflow.streaming.jobs import hourly_load_partials_stream, hourly_load_volume, segment_stream
+
+    home = _stream_home(spark, "stream_hourly_load_volume", sf_dir)
+    partials = os.path.join(home, "partials")
+    hourly_load_partials_stream(segment_stream(spark, sf_dir, "pnr_segments.parquet"), partials,
+                                os.path.join(home, "ckpt"))
+    return hourly_load_volume(spark, partials)
+
+
+def stream_change_windows_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly change counts over the change stream, closed after one hour of lateness."""
+    from odflow.streaming.jobs import change_stream, change_windows_stream
+
+    home = _stream_home(spark, "stream_change_windows_watermark", sf_dir)
+    out = os.path.join(home, "windows")
+    change_windows_stream(change_stream(spark, sf_dir, "pnr_changes.parquet"), out, os.path.join(home, "ckpt"))
+    return spark.read.parquet(out)
+
+
+def stream_changes_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The segment table kept current by the change stream."""
+    from odflow.plans.refresh import current_segments
+    from odflow.streaming.jobs import change_stream, changes_upsert_stream
+
+    home = _stream_home(spark, "stream_changes_upsert", sf_dir)
+    table = os.path.join(home, "segments")
+    changes_upsert_stream(spark, change_stream(spark, sf_dir, "pnr_changes.parquet"),
+                          _segments(spark, sf_dir), table, os.path.join(home, "ckpt"))
+    return current_segments(spark, table)
+
+
+def stream_od_output(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The O&D table kept current while segment rows stream in."""
+    from odflow.plans.od import read_output
+    from odflow.streaming.jobs import od_output_stream, segment_stream
+
+    inputs = _inputs(spark, sf_dir)
+    home = _stream_home(spark, "stream_od_output", sf_dir)
+    od_path = od_output_stream(spark, segment_stream(spark, sf_dir, "pnr_segments.parquet"),
+                               _masters(inputs), home, os.path.join(home, "ckpt"))
+    return read_output(spark, od_path)
