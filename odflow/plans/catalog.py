@@ -565,3 +565,107 @@ def stream_od_output(spark: SparkSession, sf_dir: str) -> DataFrame:
     od_path = od_output_stream(spark, segment_stream(spark, sf_dir, "pnr_segments.parquet"),
                                _masters(inputs), home, os.path.join(home, "ckpt"))
     return read_output(spark, od_path)
+
+
+# --- network, models and approximate answers --------------------------------
+
+
+def route_network_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Connected parts of the flown route network."""
+    from odflow.operators.graph import route_network_components as components
+
+    return components(_segments(spark, sf_dir))
+
+
+def hub_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fewest legs from the busiest departure airport to every reachable airport."""
+    from odflow.operators.graph import hub_hops as hops
+
+    return hops(_segments(spark, sf_dir))
+
+
+def shortest_route_km(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shortest flown distance from the busiest departure airport."""
+    from odflow.operators.graph import shortest_route_km as shortest
+
+    return shortest(*_both(spark, sf_dir))
+
+
+def airport_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Random-walk importance of each airport in the route network."""
+    from odflow.operators.graph import airport_rank as rank
+
+    return rank(_segments(spark, sf_dir))
+
+
+def airport_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight clusters of airports by position."""
+    from odflow.operators.models import airport_kmeans as kmeans
+
+    return kmeans(_inputs(spark, sf_dir).locations)
+
+
+def od_demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weekly journeys per journey pair for the four weeks after the data ends."""
+    from odflow.operators.models import od_demand_forecast as forecast
+
+    return forecast(_segments(spark, sf_dir))
+
+
+def approx_distinct_bookings_by_route(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct bookings per route."""
+    from odflow.operators.sketches import approx_distinct_bookings_by_route as approx
+
+    return approx(_segments(spark, sf_dir))
+
+
+def approx_journey_distance_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of journey distance."""
+    from odflow.operators.sketches import approx_journey_distance_quantiles as quantiles
+
+    return quantiles(*_both(spark, sf_dir))
+
+
+def approx_top_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Routes carrying at least 0.2 percent of all legs."""
+    from odflow.operators.sketches import approx_top_routes as top
+
+    return top(_segments(spark, sf_dir))
+
+
+def sampled_collapse_rate(spark: SparkSession, sf_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Per-carrier collapse rate estimated on a 10% sample of whole bookings.
+
+    Only the sampled bookings go through the O&D derivation.
+    """
+    from odflow.operators.sketches import sample_bookings, sampled_collapse_rate as rate
+
+    inputs = _inputs(spark, sf_dir)
+    sample = sample_bookings(inputs.segments, fraction)
+    return rate(classified(sample, _masters(inputs), DEFAULT))
+
+
+def great_circle_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Register ``calculate_distance`` in SQL and tabulate it over flown and published pairs.
+
+    The function is a SQL function (inlined by Catalyst).  It is applied to
+    every ordered pair of distinct airports with coordinates that is flown
+    or published; the all-pairs product of the location master is not
+    built.
+    """
+    from odflow.functions.geo import register_sql_functions
+
+    inputs = _inputs(spark, sf_dir)
+    m = _masters(inputs)
+    register_sql_functions(spark)
+    flown = inputs.segments.select(F.col("orig_ap_cd").alias("orig"), F.col("destn_ap_cd").alias("dest"))
+    published = m.distances.select(F.col("airport_origin_code").alias("orig"),
+                                   F.col("airport_destination_code").alias("dest"))
+    pairs = flown.unionByName(published).where(F.col("orig") != F.col("dest")).distinct()
+    pairs.createOrReplaceTempView("odflow_pairs")
+    m.lookup(m.coordinates).createOrReplaceTempView("odflow_coordinates")
+    return spark.sql("""
+        SELECT p.orig, p.dest, calculate_distance(a.lat, a.lon, b.lat, b.lon) AS km
+        FROM odflow_pairs p
+        JOIN odflow_coordinates a ON p.orig = a.ap_cd_val
+        JOIN odflow_coordinates b ON p.dest = b.ap_cd_val""")
