@@ -98,8 +98,13 @@ def commencement_columns() -> list[Column]:
     ]
 
 
-def to_output(df: DataFrame, opts: Options) -> DataFrame:
-    """Project the 13 output columns from an enriched, classified frame."""
+def to_output(df: DataFrame, opts: Options, keep: list[str] | None = None) -> DataFrame:
+    """Project the 13 output columns from an enriched, classified frame.
+
+    ``keep`` names extra columns to carry along after them (for example the
+    booking bucket a partitioned write needs).
+    """
+    extra = list(keep or [])
     return df.select(
         segment_id().alias("id"),
         F.col("fl_dt").cast("timestamp_ntz").alias("PNRCreateDate"),
@@ -111,4 +116,5 @@ def to_output(df: DataFrame, opts: Options) -> DataFrame:
         "journey_operating",
         *commencement_columns(),
         "true_od_distance",
-    ).select(*OUTPUT_COLUMNS)
+        *extra,
+    ).select(*OUTPUT_COLUMNS, *extra)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from odflow.config import Options
 from odflow.functions.geo import great_circle_km
 from odflow.operators.masters import Masters
+from odflow.sources.sinks import BUCKET, booking_bucket
 
 BOOKING = "PNRHash"
 LEG_ORDER = ["SEG_SEQ_NBR", "fl_dt", "orig_ap_cd", "destn_ap_cd", "OPT_ALN_CD"]
@@ -35,14 +36,20 @@ def leg_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in LEG_ORDER]
 
 
-def ordered_window() -> Window:
-    """Legs of a booking in leg order; the default frame includes peers."""
-    return Window.partitionBy(BOOKING).orderBy(*leg_order())
+def ordered_window(by_bucket: bool = False) -> Window:
+    """Legs of a booking in leg order; the default frame includes peers.
+
+    With ``by_bucket`` the window is also keyed by the booking bucket (a
+    function of the booking key, so the groups are the same); a frame
+    already shuffled by bucket then needs no further exchange.
+    """
+    keys = [BUCKET, BOOKING] if by_bucket else [BOOKING]
+    return Window.partitionBy(*keys).orderBy(*leg_order())
 
 
-def whole_window() -> Window:
+def whole_window(by_bucket: bool = False) -> Window:
     """All legs of a booking, in leg order."""
-    return ordered_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ordered_window(by_bucket).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _coordinates(masters: Masters, prefix: str) -> DataFrame:
@@ -118,17 +125,21 @@ def with_booking_window(df: DataFrame, opts: Options) -> DataFrame:
     and its peers.  journey_total_distance: flown distance of the booking.
     journey_operating: the journey origin followed by carrier and destination
     of each leg in order.  Expects ``is_exception`` and ``segment_distance``.
+
+    All window expressions share one partitioning and ordering and are
+    computed in one ``select``, so they run as a single sort and window pass.
     """
-    ordered, whole = ordered_window(), whole_window()
+    by_bucket = BUCKET in df.columns
+    ordered, whole = ordered_window(by_bucket), whole_window(by_bucket)
     km = F.col("segment_distance").cast(KM_DECIMAL)
-    legs = F.collect_list(leg_piece()).over(whole)
-    out = (
-        df.withColumn("od_orig", F.first("orig_ap_cd").over(whole))
-        .withColumn("od_dest", F.last("destn_ap_cd").over(whole))
-        .withColumn("is_break_sum", F.sum(F.col("is_exception").cast("bigint")).over(whole))
-        .withColumn("total_segment_distance", F.sum(km).over(ordered).cast("double"))
-        .withColumn("journey_total_distance", F.sum(km).over(whole).cast("double"))
-        .withColumn("_legs", legs)
+    out = df.select(
+        "*",
+        F.first("orig_ap_cd").over(whole).alias("od_orig"),
+        F.last("destn_ap_cd").over(whole).alias("od_dest"),
+        F.sum(F.col("is_exception").cast("bigint")).over(whole).alias("is_break_sum"),
+        F.sum(km).over(ordered).cast("double").alias("total_segment_distance"),
+        F.sum(km).over(whole).cast("double").alias("journey_total_distance"),
+        F.collect_list(leg_piece()).over(whole).alias("_legs"),
     )
     itinerary = F.concat(F.col("od_orig"), F.lit(opts.origin_separator), F.array_join(F.col("_legs"), " "))
     return out.withColumn("journey_operating", itinerary).drop("_legs")
@@ -140,8 +151,16 @@ def with_journey_distance(df: DataFrame, masters: Masters) -> DataFrame:
 
 
 def enrich_journeys(segments: DataFrame, masters: Masters, opts: Options) -> DataFrame:
-    """Segments with every leg- and journey-level input of the O&D decision."""
-    legs = with_leg_distance(with_exception_flag(segments, masters), masters)
+    """Segments with every leg- and journey-level input of the O&D decision.
+
+    The rows are shuffled once, by booking bucket, before anything is
+    added to them (the narrowest rows cross the network); the broadcast
+    lookups then run in every task after the shuffle, the windows need no
+    further exchange, and a bucket-partitioned write can follow directly
+    (each bucket is held by one task, so it is written as few files).
+    """
+    shuffled = segments.withColumn(BUCKET, booking_bucket(F.col(BOOKING))).repartition(F.col(BUCKET))
+    legs = with_leg_distance(with_exception_flag(shuffled, masters), masters)
     return with_journey_distance(with_booking_window(legs, opts), masters)
 
 

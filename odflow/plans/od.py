@@ -47,7 +47,7 @@ def run_od_job(spark, base_dir: str, output_dir: str, opts: Options = DEFAULT, f
     from pyspark.sql import functions as F
 
     from odflow.operators.audit import row_counts
-    from odflow.sources.sinks import BUCKET, booking_bucket, overwrite
+    from odflow.sources.sinks import BUCKET
     from odflow.sources.tables import read_inputs
 
     inputs = read_inputs(spark, base_dir, fmt)
@@ -59,9 +59,10 @@ def run_od_job(spark, base_dir: str, output_dir: str, opts: Options = DEFAULT, f
         F.count_if(F.col("master_km").isNull()).alias("missing_master_leg"),
         F.count_if(F.col("od_master_km").isNull()).alias("missing_master_journey"),
     )
-    out = to_output(rows, opts).withColumn(BUCKET, booking_bucket(F.col("PNR")))
+    out = to_output(rows, opts, keep=[BUCKET])
     path = os.path.join(output_dir, OUTPUT_TABLE)
-    overwrite(out, path, fmt, [BUCKET])
+    # Rows arrive partitioned by bucket from the derivation's one shuffle.
+    out.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(path)
     metrics = dict(observed.get)
     counts = row_counts(distance_rows=inputs.distances, location_rows=inputs.locations,
                         backtrack_rows=inputs.exceptions)

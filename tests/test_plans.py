@@ -18,7 +18,7 @@ def test_od_output_shuffles_segments_once_and_broadcasts_masters(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 7
-    segment_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(PNRHash" in line]
+    segment_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(booking_bucket" in line]
     assert len(segment_shuffles) == 1, segment_shuffles
 
 
