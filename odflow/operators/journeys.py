@@ -158,10 +158,23 @@ def enrich_journeys(segments: DataFrame, masters: Masters, opts: Options) -> Dat
     lookups then run in every task after the shuffle, the windows need no
     further exchange, and a bucket-partitioned write can follow directly
     (each bucket is held by one task, so it is written as few files).
+
+    Bookings with too many rows for one task (see ``odflow.operators.skew``)
+    are taken out first and derived by a path that spreads each of them
+    over many tasks; the two parts are then unioned.
     """
-    shuffled = segments.withColumn(BUCKET, booking_bucket(F.col(BOOKING))).repartition(F.col(BUCKET))
-    legs = with_leg_distance(with_exception_flag(shuffled, masters), masters)
-    return with_journey_distance(with_booking_window(legs, opts), masters)
+    from odflow.operators.skew import hot_booking_window, hot_bookings, is_hot
+
+    keyed = segments.withColumn(BUCKET, booking_bucket(F.col(BOOKING)))
+    hot = hot_bookings(segments, opts)
+    normal = keyed.where(~is_hot(hot)) if hot else keyed
+    legs = with_leg_distance(with_exception_flag(normal.repartition(F.col(BUCKET)), masters), masters)
+    rows = with_booking_window(legs, opts)
+    if hot:
+        parts = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot_legs = with_leg_distance(with_exception_flag(keyed.where(is_hot(hot)), masters), masters)
+        rows = rows.unionByName(hot_booking_window(hot_legs, opts, parts).select(*rows.columns))
+    return with_journey_distance(rows, masters)
 
 
 def journey_endpoints(segments: DataFrame) -> DataFrame:
