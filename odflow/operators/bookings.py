@@ -140,10 +140,14 @@ def journey_circuity(segments: DataFrame, masters: Masters) -> DataFrame:
 def journey_summary(classified: DataFrame) -> DataFrame:
     """One row per booking from the classified segments.
 
-    The classified frame is already partitioned by booking (its windows
-    shuffled it so), so this aggregate adds no shuffle.
+    The classified frame is already partitioned by booking bucket (its
+    windows shuffled it so); grouping by bucket and booking keeps that
+    partitioning, so this aggregate adds no shuffle.
     """
-    return classified.where(F.col(BOOKING).isNotNull()).groupBy(BOOKING).agg(
+    from odflow.sources.sinks import BUCKET
+
+    keys = [BUCKET, BOOKING] if BUCKET in classified.columns else [BOOKING]
+    summary = classified.where(F.col(BOOKING).isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("legs"),
         F.first("od_orig").alias("od_orig"),
         F.first("od_dest").alias("od_dest"),
@@ -156,6 +160,7 @@ def journey_summary(classified: DataFrame) -> DataFrame:
         F.max("fl_dt").alias("last_flight"),
         F.count_if(_home()).alias("home_legs"),
     )
+    return summary.drop(BUCKET) if BUCKET in keys else summary
 
 
 # Leg order refined by the remaining columns, so neighbouring legs are

@@ -37,23 +37,33 @@ def _classified(spark: SparkSession, sf_dir: str, opts: Options = DEFAULT) -> Da
 # --- the O&D table and its parts -------------------------------------------
 
 
+def _enriched(spark: SparkSession, sf_dir: str, opts: Options = DEFAULT) -> DataFrame:
+    """Segments with every journey value, through the skew-aware derivation.
+
+    Queries select the columns they need; Catalyst drops the window
+    expressions and lookups whose output is not used.
+    """
+    inputs = _inputs(spark, sf_dir)
+    return journeys.enrich_journeys(inputs.segments, _masters(inputs, opts), opts)
+
+
 def journey_endpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each segment with where its booking's journey starts and ends."""
-    return journeys.journey_endpoints(_inputs(spark, sf_dir).segments)
+    return _enriched(spark, sf_dir).select(
+        "PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "od_orig", "od_dest")
 
 
 def journey_exceptions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backtrack-exception flag per segment and exception legs per booking."""
-    inputs = _inputs(spark, sf_dir)
-    flagged = journeys.with_exception_flag(inputs.segments, _masters(inputs))
-    return flagged.select(
-        "PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "is_exception",
-        F.sum(F.col("is_exception").cast("bigint")).over(journeys.whole_window()).alias("is_break_sum"),
-    )
+    return _enriched(spark, sf_dir).select(
+        "PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "is_exception", "is_break_sum")
 
 
 def leg_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each segment's published leg distance, else its great-circle backfill."""
+    """Each segment's published leg distance, else its great-circle backfill.
+
+    A per-row lookup: no shuffle at all, the masters are broadcast.
+    """
     inputs = _inputs(spark, sf_dir)
     return journeys.with_leg_distance(inputs.segments, _masters(inputs)).select(
         "PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "master_km", "segment_distance"
@@ -62,23 +72,15 @@ def leg_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def journey_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each segment's journey distance, published or backfilled."""
-    inputs = _inputs(spark, sf_dir)
-    ends = journeys.journey_endpoints(inputs.segments)
-    return journeys.with_journey_distance(ends, _masters(inputs)).select(
-        "PNRHash", "SEG_SEQ_NBR", "od_orig", "od_dest", "od_master_km", "od_distance"
-    )
+    return _enriched(spark, sf_dir).select(
+        "PNRHash", "SEG_SEQ_NBR", "od_orig", "od_dest", "od_master_km", "od_distance")
 
 
 def running_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distance flown so far at each segment and the booking's flown total."""
-    inputs = _inputs(spark, sf_dir)
-    legs = journeys.with_leg_distance(inputs.segments, _masters(inputs))
-    km = F.col("segment_distance").cast(journeys.KM_DECIMAL)
-    return legs.select(
-        "PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "segment_distance",
-        F.sum(km).over(journeys.ordered_window()).cast("double").alias("total_segment_distance"),
-        F.sum(km).over(journeys.whole_window()).cast("double").alias("journey_total_distance"),
-    )
+    return _enriched(spark, sf_dir).select(
+        "PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "segment_distance", "total_segment_distance",
+        "journey_total_distance")
 
 
 def true_od(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,19 +104,12 @@ def segment_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def commencement_and_finish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Point of commencement and of finish of each segment."""
-    ends = journeys.journey_endpoints(_inputs(spark, sf_dir).segments)
-    return ends.select("PNRHash", "SEG_SEQ_NBR", *classify.commencement_columns())
+    return _enriched(spark, sf_dir).select("PNRHash", "SEG_SEQ_NBR", *classify.commencement_columns())
 
 
 def journey_itinerary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Space-separated itinerary of each segment's booking."""
-    segs = _inputs(spark, sf_dir).segments
-    whole = journeys.whole_window()
-    legs = F.collect_list(journeys.leg_piece()).over(whole)
-    return segs.select(
-        "PNRHash", "SEG_SEQ_NBR",
-        F.concat(F.first("orig_ap_cd").over(whole), F.lit(" "), F.array_join(legs, " ")).alias("journey_operating"),
-    )
+    return _enriched(spark, sf_dir).select("PNRHash", "SEG_SEQ_NBR", "journey_operating")
 
 
 def od_output_lazy(spark: SparkSession, sf_dir: str, opts: Options = DEFAULT) -> DataFrame:
