@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from odflow.plans import catalog
 
 

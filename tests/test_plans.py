@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from odflow.plans import catalog
 
 

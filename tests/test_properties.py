@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root
+from compare import assert_same_rows, data_root
 from odflow.config import DEFAULT
 from odflow.operators.journeys import with_leg_distance
 from odflow.operators.masters import prepare_masters

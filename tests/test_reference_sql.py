@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from compare import assert_same_rows, data_root, duck
 from reference_queries import PAIRS
 
 

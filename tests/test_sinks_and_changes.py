@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from odflow.operators.cdc import apply_changes, as_state, live_rows
 from odflow.sources.sinks import BUCKET, booking_bucket, overwrite, replace_partitions
 from odflow.sources.tables import CHANGES, SEGMENTS

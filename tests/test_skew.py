@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck
+from compare import assert_same_rows, data_root, duck
 from odflow.config import DEFAULT
 from odflow.operators.masters import prepare_masters
 from odflow.operators.skew import hot_bookings
