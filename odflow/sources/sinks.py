@@ -35,14 +35,12 @@ def is_complete(path: str) -> bool:
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``.
 
-    Rows are range-partitioned by the partition columns (and any sort
-    columns the caller put first in ``df``'s ordering) before writing, so
-    each partition folder gets few files and a hot partition value is
-    still written by several tasks.
+    With partition columns the rows are rebalanced by them first: each
+    partition folder is written by few tasks (few files), while adaptive
+    execution splits a partition value that holds too many rows across
+    several tasks and merges small ones.
     """
-    writer = df
-    if partition_by:
-        writer = df.repartitionByRange(*[F.col(c) for c in partition_by]).sortWithinPartitions(*partition_by)
+    writer = df.hint("rebalance", *partition_by) if partition_by else df
     w = writer.write.format(fmt).mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -71,8 +69,8 @@ def replace_partitions(
     overwrite(rows, stage, fmt, [partition_col])
     staged = spark.read.format(fmt).load(stage)
     (
-        staged.repartitionByRange(F.col(partition_col))
-        .write.format(fmt)
+        # The staged files already lie in their partition folders.
+        staged.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
