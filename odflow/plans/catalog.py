@@ -664,3 +664,79 @@ def great_circle_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
         FROM odflow_pairs p
         JOIN odflow_coordinates a ON p.orig = a.ap_cd_val
         JOIN odflow_coordinates b ON p.dest = b.ap_cd_val""")
+
+
+# --- scans, SQL views and run counts ----------------------------------------
+
+
+def scan_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The segment table read with its declared schema."""
+    return _segments(spark, sf_dir)
+
+
+def scan_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The distance master read with its declared schema."""
+    return _inputs(spark, sf_dir).distances
+
+
+def scan_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The location master read with its declared schema."""
+    return _inputs(spark, sf_dir).locations
+
+
+def scan_exceptions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The backtrack master read with its declared schema."""
+    return _inputs(spark, sf_dir).exceptions
+
+
+def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of each input table and of the O&D output, one row per table."""
+    from odflow.operators.audit import row_counts as counts
+
+    inputs = _inputs(spark, sf_dir)
+    found = counts(pnr_segments=inputs.segments, distance_master=inputs.distances,
+                   location_master=inputs.locations, backtrack_master=inputs.exceptions)
+    found["PNR_OD_OUTPUT"] = found["pnr_segments"]
+    return spark.createDataFrame(sorted(found.items()), "table_name string, row_count bigint")
+
+
+def sql_over_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The inputs and the O&D stage registered as SQL views, queried with SQL.
+
+    Registers ``pnr_segments``, ``distance_master``, ``location_master``,
+    ``backtrack_master`` and ``pnr_od_stage`` (every segment with its journey
+    values and collapse decision) and reports, per operating carrier, legs,
+    collapsed legs and journeys through SQL over those views.
+    """
+    from odflow.sources.tables import register_views
+
+    inputs = _inputs(spark, sf_dir)
+    register_views(inputs)
+    classified(inputs.segments, _masters(inputs), DEFAULT).createOrReplaceTempView("pnr_od_stage")
+    return spark.sql("""
+        SELECT s.OPT_ALN_CD, COUNT(*) AS legs, COUNT_IF(s.collapsed) AS collapsed_legs,
+               COUNT(DISTINCT s.PNRHash) AS journeys
+        FROM pnr_od_stage s
+        WHERE s.OPT_ALN_CD IS NOT NULL
+        GROUP BY s.OPT_ALN_CD""")
+
+
+def missing_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Segments lacking a published leg or journey distance, before backfill."""
+    rows = _enriched(spark, sf_dir)
+    return rows.where(F.col("master_km").isNull() | F.col("od_master_km").isNull()).select(
+        "PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "od_orig", "od_dest",
+        F.col("master_km").isNull().alias("missing_leg"), F.col("od_master_km").isNull().alias("missing_journey"),
+        "segment_distance", "od_distance",
+    )
+
+
+def distance_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row: legs lacking published leg / journey distances, before and after backfill."""
+    return _enriched(spark, sf_dir).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if(F.col("master_km").isNull()).alias("missing_master_leg"),
+        F.count_if(F.col("od_master_km").isNull()).alias("missing_master_journey"),
+        F.count_if(F.col("segment_distance").isNull()).alias("unresolved_leg"),
+        F.count_if(F.col("od_distance").isNull()).alias("unresolved_journey"),
+    )

@@ -249,3 +249,34 @@ def od_month_refresh_sql(month: str = "2026-03") -> str:
     sel = (f" WHERE PNRHash IN (SELECT PNRHash FROM pnr_segments WHERE PNRHash IS NOT NULL"
            f" AND strftime(fl_dt, '%Y-%m') = '{month}')")
     return od_base_sql() + OUTPUT_SELECT + sel
+
+
+SCAN_SEGMENTS_SQL = "SELECT * FROM pnr_segments"
+SCAN_DISTANCES_SQL = "SELECT * FROM distance_master"
+SCAN_LOCATIONS_SQL = "SELECT * FROM location_master"
+SCAN_EXCEPTIONS_SQL = "SELECT * FROM backtrack_master"
+
+ROW_COUNTS_SQL = """
+SELECT table_name, row_count FROM (
+  SELECT 'PNR_OD_OUTPUT' AS table_name, COUNT(*) AS row_count FROM pnr_segments
+  UNION ALL SELECT 'backtrack_master', COUNT(*) FROM backtrack_master
+  UNION ALL SELECT 'distance_master', COUNT(*) FROM distance_master
+  UNION ALL SELECT 'location_master', COUNT(*) FROM location_master
+  UNION ALL SELECT 'pnr_segments', COUNT(*) FROM pnr_segments)"""
+
+SQL_OVER_VIEWS_SQL = od_base_sql() + """
+SELECT OPT_ALN_CD, COUNT(*) AS legs, COUNT(*) FILTER (WHERE collapsed) AS collapsed_legs,
+       COUNT(DISTINCT PNRHash) AS journeys
+FROM cls WHERE OPT_ALN_CD IS NOT NULL GROUP BY OPT_ALN_CD"""
+
+MISSING_DISTANCES_SQL = od_base_sql() + """
+SELECT PNRHash, SEG_SEQ_NBR, orig_ap_cd, destn_ap_cd, od_orig, od_dest, master_km IS NULL AS missing_leg,
+       od_master_km IS NULL AS missing_journey, segment_distance, od_distance
+FROM cls WHERE master_km IS NULL OR od_master_km IS NULL"""
+
+DISTANCE_COVERAGE_SQL = od_base_sql() + """
+SELECT COUNT(*) AS legs, COUNT(*) FILTER (WHERE master_km IS NULL) AS missing_master_leg,
+       COUNT(*) FILTER (WHERE od_master_km IS NULL) AS missing_master_journey,
+       COUNT(*) FILTER (WHERE segment_distance IS NULL) AS unresolved_leg,
+       COUNT(*) FILTER (WHERE od_distance IS NULL) AS unresolved_journey
+FROM cls"""

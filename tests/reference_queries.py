@@ -60,4 +60,12 @@ PAIRS = {
     "connection_points": (catalog.connection_points, bookings.CONNECTION_POINTS_SQL),
     "open_jaw_journeys": (catalog.open_jaw_journeys, bookings.OPEN_JAW_JOURNEYS_SQL),
     "sequence_tie_audit": (catalog.sequence_tie_audit, bookings.SEQUENCE_TIE_AUDIT_SQL),
+    "scan_segments": (catalog.scan_segments, od_sql.SCAN_SEGMENTS_SQL),
+    "scan_distances": (catalog.scan_distances, od_sql.SCAN_DISTANCES_SQL),
+    "scan_locations": (catalog.scan_locations, od_sql.SCAN_LOCATIONS_SQL),
+    "scan_exceptions": (catalog.scan_exceptions, od_sql.SCAN_EXCEPTIONS_SQL),
+    "row_counts": (catalog.row_counts, od_sql.ROW_COUNTS_SQL),
+    "sql_over_views": (catalog.sql_over_views, od_sql.SQL_OVER_VIEWS_SQL),
+    "missing_distances": (catalog.missing_distances, od_sql.MISSING_DISTANCES_SQL),
+    "distance_coverage": (catalog.distance_coverage, od_sql.DISTANCE_COVERAGE_SQL),
 }
