@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.config import HOME_CARRIER
-from odflow.operators.journeys import BOOKING, KM_DECIMAL, LEG_ORDER, leg_order, with_pair_distance
+from odflow.config import DEFAULT, HOME_CARRIER, Options
+from odflow.operators.journeys import BOOKING, KM_DECIMAL, LEG_ORDER, with_pair_distance
 from odflow.operators.masters import Masters, airport_countries, broadcast_if_small
+from odflow.operators.skew import with_next_leg
 from odflow.plans.od_sql import LEG_ORDER_SQL
 
 
@@ -168,71 +169,65 @@ def journey_summary(classified: DataFrame) -> DataFrame:
 NEIGHBOUR_TIEBREAK = ["PAX_CNT", "MKT_ALN_CD", "FLT_NBR", "CABIN_CD", "load_ts"]
 
 
-def _neighbour_window() -> Window:
-    return Window.partitionBy(BOOKING).orderBy(*leg_order(), *[F.col(c).asc_nulls_first() for c in NEIGHBOUR_TIEBREAK])
-
-
-def connections(segments: DataFrame) -> DataFrame:
+def connections(segments: DataFrame, opts: Options = DEFAULT) -> DataFrame:
     """Adjacent leg pairs of one booking that form a connection.
 
     The first leg arrives where the second departs, the journey does not
     return to the first leg's origin, and the second leg flies the same or
-    the next day.
+    the next day.  Neighbouring legs come from a skew-aware ``lead``.
     """
-    w = _neighbour_window()
-    nxt = segments.where(F.col(BOOKING).isNotNull()).select(
-        BOOKING, "orig_ap_cd", "destn_ap_cd", "fl_dt", "PAX_CNT", "OPT_ALN_CD",
-        F.lead("orig_ap_cd").over(w).alias("next_orig"),
-        F.lead("destn_ap_cd").over(w).alias("next_dest"),
-        F.lead("fl_dt").over(w).alias("next_date"),
-        F.lead("OPT_ALN_CD").over(w).alias("next_carrier"),
-    )
-    gap = F.datediff(F.col("next_date"), F.col("fl_dt"))
+    legs = segments.where(F.col(BOOKING).isNotNull()).select(
+        BOOKING, *LEG_ORDER, *NEIGHBOUR_TIEBREAK)
+    nxt = with_next_leg(legs, LEG_ORDER + NEIGHBOUR_TIEBREAK,
+                        ["orig_ap_cd", "destn_ap_cd", "fl_dt", "OPT_ALN_CD"], opts)
+    gap = F.datediff(F.col("next_fl_dt"), F.col("fl_dt"))
     ok = (
-        (F.col("destn_ap_cd") == F.col("next_orig"))
-        & (F.col("orig_ap_cd") != F.col("next_dest"))
+        (F.col("destn_ap_cd") == F.col("next_orig_ap_cd"))
+        & (F.col("orig_ap_cd") != F.col("next_destn_ap_cd"))
         & gap.isin(0, 1)
     )
     return nxt.where(F.coalesce(ok, F.lit(False))).select(
         BOOKING,
         F.col("destn_ap_cd").alias("via"),
         F.col("orig_ap_cd").alias("from_airport"),
-        F.col("next_dest").alias("to_airport"),
+        F.col("next_destn_ap_cd").alias("to_airport"),
         "PAX_CNT",
         (F.coalesce(F.col("OPT_ALN_CD") == HOME_CARRIER, F.lit(False))
-         & F.coalesce(F.col("next_carrier") == HOME_CARRIER, F.lit(False))).alias("home"),
+         & F.coalesce(F.col("next_OPT_ALN_CD") == HOME_CARRIER, F.lit(False))).alias("home"),
     )
 
 
-def connection_flows(segments: DataFrame) -> DataFrame:
+def connection_flows(segments: DataFrame, opts: Options = DEFAULT) -> DataFrame:
     """Connections and passengers per via airport, inbound origin and outbound destination."""
-    return connections(segments).groupBy("via", "from_airport", "to_airport").agg(
+    return connections(segments, opts).groupBy("via", "from_airport", "to_airport").agg(
         F.count(F.lit(1)).alias("connections"),
         F.coalesce(F.sum(F.col("PAX_CNT").cast("bigint")), F.lit(0)).alias("passengers"),
     )
 
 
-def connection_points(segments: DataFrame) -> DataFrame:
+def connection_points(segments: DataFrame, opts: Options = DEFAULT) -> DataFrame:
     """Connections, connecting bookings and home-carrier connections per airport."""
-    return connections(segments).groupBy("via").agg(
+    return connections(segments, opts).groupBy("via").agg(
         F.count(F.lit(1)).alias("connections"),
         F.count_distinct(BOOKING).alias("bookings"),
         F.count_if(F.col("home")).alias("home_connections"),
     )
 
 
-def open_jaw_journeys(segments: DataFrame) -> DataFrame:
-    """Bookings with a leg departing somewhere other than the previous arrival."""
-    w = Window.partitionBy(BOOKING).orderBy(*leg_order())
-    legs = segments.where(F.col(BOOKING).isNotNull()).select(
-        BOOKING, *LEG_ORDER, F.lag("destn_ap_cd").over(w).alias("_prev_dest")
-    )
-    gap = F.coalesce(F.col("orig_ap_cd") != F.col("_prev_dest"), F.lit(False))
-    order = F.struct(*[F.col(c) for c in LEG_ORDER])
-    per = legs.groupBy(BOOKING).agg(
+def open_jaw_journeys(segments: DataFrame, opts: Options = DEFAULT) -> DataFrame:
+    """Bookings with a leg departing somewhere other than the previous arrival.
+
+    Each leg is paired with the next one (skew-aware ``lead``); a gap is the
+    next leg when its origin differs from this leg's destination.
+    """
+    legs = segments.where(F.col(BOOKING).isNotNull()).select(BOOKING, *LEG_ORDER)
+    nxt = with_next_leg(legs, LEG_ORDER, LEG_ORDER, opts)
+    gap = F.coalesce(F.col("next_orig_ap_cd") != F.col("destn_ap_cd"), F.lit(False))
+    next_order = F.struct(*[F.col(f"next_{c}").alias(c) for c in LEG_ORDER])
+    per = nxt.groupBy(BOOKING).agg(
         F.count(F.lit(1)).alias("legs"),
         F.count_if(gap).alias("gaps"),
-        F.min(F.when(gap, order)).alias("_first_gap"),
+        F.min(F.when(gap, next_order)).alias("_first_gap"),
     )
     return per.where(F.col("gaps") > 0).select(
         BOOKING, "legs", "gaps", F.col("_first_gap.SEG_SEQ_NBR").alias("first_gap_seq")

@@ -117,3 +117,46 @@ def hot_booking_window(legs: DataFrame, opts: Options, parts: int) -> DataFrame:
         "total_segment_distance", F.when(seen > 0, flown).cast("double")
     ).drop("_run", "_run_n", "_range_km", "_range_n", "_off_range", "_off_key", "_off_km", "_off_n", "_range")
     return with_off.join(F.broadcast(per), _same_booking(with_off, per, "_hot_key"), "left").drop("_hot_key")
+
+
+def with_next_leg(legs: DataFrame, order_cols: list[str], columns: list[str], opts: Options,
+                  parts: int | None = None) -> DataFrame:
+    """Add ``next_<c>`` for each of ``columns``: the value on the booking's next leg.
+
+    ``order_cols`` give the total leg order (ascending, NULL first).
+    Ordinary bookings use ``lead`` over a window per booking.  Hot bookings
+    are range-partitioned by (booking, order) so each spans several tasks;
+    ``lead`` runs inside each range, and the last leg of a range takes the
+    first leg of the booking's next range from a small table (at most
+    ranges x hot keys rows).
+    """
+    spark = legs.sparkSession
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    hot = hot_bookings(legs, opts)
+    ordinary = legs.where(~is_hot(hot)) if hot else legs
+    w = Window.partitionBy(BOOKING).orderBy(*order)
+    out = ordinary.select("*", *[F.lead(c).over(w).alias(f"next_{c}") for c in columns])
+    if not hot:
+        return out
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = legs.where(is_hot(hot)).repartitionByRange(parts, F.col(BOOKING).asc_nulls_first(), *order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    inner = Window.partitionBy("_range", BOOKING).orderBy(*order)
+    ranged = ranged.select("*", *[F.lead(c).over(inner).alias(f"_in_{c}") for c in columns],
+                           F.count(F.lit(1)).over(Window.partitionBy("_range", BOOKING)).alias("_n"),
+                           F.row_number().over(inner).alias("_pos"))
+    first_leg = F.min(F.struct(F.struct(*[F.col(c) for c in order_cols]).alias("k"), *[F.col(c) for c in columns]))
+    firsts = ranged.groupBy("_range", F.col(BOOKING).alias("_key")).agg(first_leg.alias("_first"))
+    following = Window.partitionBy("_key").orderBy("_range")
+    nexts = firsts.select(F.col("_range").alias("_next_of"), "_key",
+                          F.lead("_first").over(following).alias("_next_first"))
+    joined = ranged.join(
+        F.broadcast(nexts),
+        (ranged["_range"] == nexts["_next_of"]) & ranged[BOOKING].eqNullSafe(nexts["_key"]), "left")
+    at_end = F.col("_pos") == F.col("_n")
+    filled = joined.select(
+        *legs.columns,
+        *[F.when(at_end, F.col(f"_next_first.{c}")).otherwise(F.col(f"_in_{c}")).alias(f"next_{c}")
+          for c in columns],
+    )
+    return out.unionByName(filled)

@@ -38,3 +38,24 @@ def test_hot_bookings_match_the_ordinary_path_and_sql(spark, tmp_path):
     assert "rangepartitioning" in plan
     rows, cols = duck(OD_OUTPUT_SQL, folder)
     assert_same_rows(spread, rows, cols)
+
+
+def test_hot_bookings_keep_neighbouring_legs(spark, tmp_path):
+    from odflow.operators import bookings
+
+    base = os.path.join(data_root(), "odd")
+    segs = read_inputs(spark, base).segments
+    # Made-up skew: many bookings re-keyed into one, keeping their legs.
+    skewed = segs.withColumn(
+        "PNRHash", F.when(F.abs(F.hash("PNRHash")) % 3 == 0, F.lit("HOT")).otherwise(F.col("PNRHash")))
+    folder = str(tmp_path / "skewed")
+    os.makedirs(folder)
+    skewed.write.parquet(os.path.join(folder, "pnr_segments.parquet"))
+    s = spark.read.parquet(os.path.join(folder, "pnr_segments.parquet"))
+    low = DEFAULT.with_(hot_booking_rows=100, hot_booking_share=0.05)
+    for fn, sql in [
+        (bookings.connection_flows, bookings.CONNECTION_FLOWS_SQL),
+        (bookings.open_jaw_journeys, bookings.OPEN_JAW_JOURNEYS_SQL),
+    ]:
+        rows, cols = duck(sql, folder, tables=("pnr_segments",))
+        assert_same_rows(fn(s, low), rows, cols)
