@@ -20,13 +20,30 @@ def classified(segments: DataFrame, masters: Masters, opts: Options = DEFAULT) -
     return with_true_od(enrich_journeys(segments, masters, opts), opts)
 
 
-def derive_od(segments: DataFrame, masters: Masters, opts: Options = DEFAULT) -> DataFrame:
+def derive_od(segments: DataFrame, masters: Masters, opts: Options = DEFAULT, keep_bucket: bool = False) -> DataFrame:
     """The O&D table (lazy): exactly one output row per input segment row.
 
     Repeated input rows give repeated output rows; reordering input rows or
-    repeating master rows changes nothing.
+    repeating master rows changes nothing.  With ``keep_bucket`` the booking
+    bucket the rows were shuffled by is kept as a last column, for a
+    partitioned write that needs no further exchange.
     """
-    return to_output(classified(segments, masters, opts), opts)
+    from odflow.sources.sinks import BUCKET
+
+    return to_output(classified(segments, masters, opts), opts, keep=[BUCKET] if keep_bucket else None)
+
+
+def write_od_table(segments: DataFrame, masters: Masters, path: str, opts: Options = DEFAULT,
+                   fmt: str = "parquet") -> None:
+    """Replace the O&D table at ``path``, partitioned by booking bucket.
+
+    The derivation already holds each bucket in one task, so the write adds
+    no exchange and each bucket folder gets few files.
+    """
+    from odflow.sources.sinks import BUCKET
+
+    rows = derive_od(segments, masters, opts, keep_bucket=True)
+    rows.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(path)
 
 
 OUTPUT_TABLE = "PNR_OD_OUTPUT"

@@ -49,7 +49,7 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list
 
 def replace_partitions(
     spark: SparkSession, rows: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
-    touched: list | None = None,
+    touched: list | None = None, clustered: bool = False,
 ) -> None:
     """Replace exactly the partitions of ``path`` that ``rows`` holds values for.
 
@@ -63,10 +63,15 @@ def replace_partitions(
 
     ``touched`` lists partition values that must be replaced even when
     ``rows`` has nothing left for them; those partitions are overwritten
-    with an empty file set.
+    with an empty file set.  ``clustered`` says the rows already arrive
+    grouped by partition value (each value in few tasks), so the staging
+    write needs no rebalancing shuffle.
     """
     stage = os.path.join(os.path.dirname(path.rstrip("/")), f".stage-{os.path.basename(path)}-{uuid.uuid4().hex}")
-    overwrite(rows, stage, fmt, [partition_col])
+    if clustered:
+        rows.write.format(fmt).mode("overwrite").partitionBy(partition_col).save(stage)
+    else:
+        overwrite(rows, stage, fmt, [partition_col])
     staged = spark.read.format(fmt).load(stage)
     (
         # The staged files already lie in their partition folders.
