@@ -167,12 +167,12 @@ def prepare_masters(distances: DataFrame, locations: DataFrame, exceptions: Data
     ``opts.broadcast_max_rows`` rows; otherwise the joins are left to the
     planner, which shuffles both sides.  The check reads at most that many
     rows plus one per master, so it stays cheap even if a master grows.
-    The cleaned masters are cached (they are small and used by up to seven
-    lookups each), and the check's job fills that cache.
+    Masters that pass the check are cached as one partition each (they are
+    small and used by up to seven lookups each).
     """
-    dist = distance_master_clean(distances).cache()
-    coords = airport_coordinates(locations, opts.signed_hemispheres).cache()
-    exc = exception_pairs(exceptions).cache()
+    dist = distance_master_clean(distances)
+    coords = airport_coordinates(locations, opts.signed_hemispheres)
+    exc = exception_pairs(exceptions)
     limit = opts.broadcast_max_rows
     probe = (
         dist.select(F.lit(0).alias("t")).limit(limit + 1)
@@ -183,6 +183,10 @@ def prepare_masters(distances: DataFrame, locations: DataFrame, exceptions: Data
         .collect()
     )
     small = all(row["count"] <= limit for row in probe)
+    if small:
+        # Proven small: keep one cached partition each, so every broadcast
+        # of them is a single short task instead of one per shuffle partition.
+        dist, coords, exc = (df.coalesce(1).cache() for df in (dist, coords, exc))
     return Masters(distances=dist, coordinates=coords, exceptions=exc, broadcast=small)
 
 
