@@ -175,37 +175,3 @@ def enrich_journeys(segments: DataFrame, masters: Masters, opts: Options) -> Dat
         hot_legs = with_leg_distance(with_exception_flag(keyed.where(is_hot(hot)), masters), masters)
         rows = rows.unionByName(hot_booking_window(hot_legs, opts, parts).select(*rows.columns))
     return with_journey_distance(rows, masters)
-
-
-def journey_endpoints(segments: DataFrame) -> DataFrame:
-    """Each segment with the first origin and last destination of its booking."""
-    whole = whole_window()
-    return segments.select(
-        "PNRHash",
-        "SEG_SEQ_NBR",
-        "orig_ap_cd",
-        "destn_ap_cd",
-        F.first("orig_ap_cd").over(whole).alias("od_orig"),
-        F.last("destn_ap_cd").over(whole).alias("od_dest"),
-    )
-
-
-def booking_endpoints(segments: DataFrame) -> DataFrame:
-    """One row per booking with its journey endpoints and first leg's date.
-
-    Computed with partial (map-side) aggregation of the first and last leg,
-    so a booking with very many rows never has to sit in one task: each
-    task reduces its share of the booking to one candidate first and last
-    leg before the shuffle.
-    """
-    first_leg = F.min(F.struct(*[F.col(c) for c in LEG_ORDER]))
-    last_leg = F.max(F.struct(*[F.col(c) for c in LEG_ORDER]))
-    return segments.groupBy(BOOKING).agg(
-        first_leg.alias("_first"), last_leg.alias("_last"), F.count(F.lit(1)).alias("legs")
-    ).select(
-        BOOKING,
-        F.col("_first.orig_ap_cd").alias("od_orig"),
-        F.col("_last.destn_ap_cd").alias("od_dest"),
-        F.col("_first.fl_dt").alias("first_leg_date"),
-        "legs",
-    )

@@ -55,13 +55,6 @@ def airport_traffic(segments: DataFrame) -> DataFrame:
     )
 
 
-def route_counts(segments: DataFrame) -> DataFrame:
-    """Legs and passenger legs per directed route, repeats included."""
-    return routes_flown(segments).groupBy(*ROUTE).agg(
-        F.count(F.lit(1)).alias("legs"), _pax_sum().alias("passenger_legs")
-    )
-
-
 def route_leg_volume(segments: DataFrame, masters: Masters) -> DataFrame:
     """Legs, passenger legs, distinct bookings and resolved distance per route."""
     agg = routes_flown(segments).groupBy(*ROUTE).agg(
