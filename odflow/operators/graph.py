@@ -148,12 +148,13 @@ def airport_rank(segments: DataFrame, damping: float = 0.85, tolerance: float =
     sums to their destination's partition, which is where the next round's
     vector must be.  Rounds are chained lazily and checkpointed every
     ``rounds_per_check`` rounds, where the relative change since the
-    previous checkpoint decides convergence.
+    previous checkpoint decides convergence (planning cost grows faster
+    than linearly with the chain, so chains stay short).
     """
     edges = directed_edges(segments).checkpoint(eager=True)
-    # One partition per ~50,000 edges: the graph is bounded by the airport
-    # network, and a round's cost is then scheduling, not data.
-    parts = max(1, min(int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions")), edges.count() // 50_000))
+    # The same partition count as the per-round aggregate's shuffle, so the
+    # edge shares, the vector and the inflow sums stay co-partitioned.
+    parts = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     share = (edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
              .repartition(parts, "src").checkpoint(eager=True))
