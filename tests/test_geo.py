@@ -83,3 +83,24 @@ def test_great_circle_laws(spark):
         p1, p2 = math.radians(a), math.radians(c)
         h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
         assert r["ab"] == pytest.approx(2 * 6371.0 * math.atan2(math.sqrt(h), math.sqrt(1 - h)), abs=2e-3)
+
+
+def test_great_circle_sql_table_laws(spark):
+    import os
+
+    from compare import data_root
+    from odflow.plans import catalog
+
+    base = os.path.join(data_root(), "sf0.001")
+    table = {(r.orig, r.dest): r.km for r in catalog.great_circle_sql(spark, base).collect()}
+    coords = {r.ap_cd_val: (r.lat, r.lon) for r in catalog.airport_coordinates(spark, base).collect()}
+    assert table
+    for (a, b), km in table.items():
+        assert a != b and a in coords and b in coords
+        assert 0.0 <= km <= MAX_GREAT_CIRCLE_KM
+        if (b, a) in table:
+            assert table[(b, a)] == km
+    sample = spark.createDataFrame([(*coords[a], *coords[b], km) for (a, b), km in list(table.items())[:300]],
+                                   "a double, b double, c double, d double, km double")
+    expr = great_circle_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))
+    assert sample.where(expr != F.col("km")).count() == 0
