@@ -93,8 +93,8 @@ def drop_common_lines(
     ``n_dropped``.  Columns of those two names are replaced.
 
     * A NULL text counts as one empty line and becomes an empty text.
-    * Rows repeating an id count as documents of their own, and each keeps the
-      line if the id is the largest.
+    * Equal rows count as one document.  Rows repeating an id with other texts
+      count on their own, and each keeps the line if the id is the largest.
     * Rows without an id stand before all others, so they lose a common line
       unless all its rows are without one.
     """
@@ -103,16 +103,16 @@ def drop_common_lines(
     text = F.coalesce(F.col(text_col), F.lit(""))
     version = F.xxhash64(text)  # tells rows apart that repeat an id
     lines = (
-        docs.select(doc.alias("doc"), version.alias("version"), F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line"))
-        .select("doc", "version", "row", "place", line_key(F.col("line")).alias("line"))
+        docs.select(doc.alias("doc"), version.alias("version"), F.posexplode(F.split(text, "\n", -1)).alias("place", "line"))
+        .select("doc", "version", "place", line_key(F.col("line")).alias("line"))
         .where(F.char_length("line") >= min_chars)
-        .select("doc", "version", "row", "place", F.xxhash64("line").alias("key_a"), F.xxhash64("line", F.lit(1)).alias("key_b"))
+        .select("doc", "version", "place", F.xxhash64("line").alias("key_a"), F.xxhash64("line", F.lit(1)).alias("key_b"))
     )
-    found = store(lines.withColumn("batch", F.pmod(F.xxhash64("row"), F.lit(batches)).cast("int")), "lines").rows
+    found = store(lines.withColumn("batch", F.pmod(F.xxhash64("doc", "version"), F.lit(batches)).cast("int")), "lines").rows
     seen = LineStore(spark)
     for batch in range(batches):
         own = found.where(F.col("batch") == batch)
-        seen.add(own.groupBy("row", *KEY).agg(F.first("doc").alias("doc")))
+        seen.add(own.select("doc", "version", *KEY).distinct())
     common = store(seen.common(min_docs), "common").rows
 
     # No more than HOT_KEYS keys can each hold this share of all lines: they are safe to broadcast.
