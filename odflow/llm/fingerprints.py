@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from odflow.llm.arrow import in_pieces
+
 MIN_CHUNK, MEAN_CHUNK, MAX_CHUNK = 24, 64, 256
 _WINDOW = 32
 _GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -90,7 +92,8 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     that follows its last one and texts are shuffled once.  Rows repeating an
     id follow each other by text.  Rows without an id have no next text.
     """
-    n = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or max(tasks, min(4 * tasks, 1000))  # several ranges to a task even out its load
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     steps = [i / n for i in range(n)]
     least, bounds = rows.agg(F.min("id"), F.percentile_approx("id", steps, 10_000)).first()
@@ -111,7 +114,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ).select("id", "text", "place.part", "place.ahead")
     schema = StructType([StructField("id", LongType()), *rows.select("text", F.col("text").alias("next_text")).schema.fields])
     followed = (
-        dealt.repartition(n, "part").sortWithinPartitions("part", "ahead", "id", "text")
+        dealt.repartition(tasks, "part").sortWithinPartitions("part", "ahead", "id", "text")
         .select("part", "ahead", F.col("id").cast("long"), "text").mapInArrow(_pair_up, schema)
     )
     nameless = rows.where("id is null").select(F.col("id").cast("long"), "text", F.lit(None).cast("string").alias("next_text"))
@@ -121,7 +124,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row with the text of the next one; of the rows ahead only the first is read."""
     held = None
-    for batch in batches:
+    for batch in in_pieces(batches):
         out: list = []
         for part, ahead, key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if held is not None and held[0] == part:
@@ -151,7 +154,7 @@ def compare_with_edits(pairs: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         following: tuple[str | None, Chunks] = (None, {})  # mostly the text of the next row
-        for batch in batches:
+        for batch in in_pieces(batches):
             out = []
             for key, text, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 edited = splice(text, other or "")

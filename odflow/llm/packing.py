@@ -18,6 +18,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.llm.arrow import in_pieces
+
 
 SEQUENCE = 1024
 OPEN_SEQUENCES = 64
@@ -130,7 +132,7 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE, open_sequ
                 offset += len(ids)
             place += 1
 
-        for batch in batches:
+        for batch in in_pieces(batches):
             for number, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 numbers = number if numbers is None else numbers
                 ids = encoding.encode_to_numpy(text or "", allowed_special="all")
