@@ -6,10 +6,10 @@ gets many universal-hash minima; runs of minima (bands) are hashed into
 buckets, and sets sharing a bucket are candidates.  A candidate pair must agree
 in its signatures and then in the full shingle sets.
 
-Within a bucket, sets are not compared all with all.  A round compares the
-members with a few leaders; what a component already joins needs no further
-comparison, and the rounds go on, with more leaders each, until every bucket is
-settled: each two of its members are linked through others or were compared.
+Within a bucket, sets are not compared all with all.  Each is compared with the
+first one it shares a bucket with, which joins most of a group.  Where a bucket
+still holds several components, an exact filter names the pairs left: two sets
+as alike as asked must share one of their few rarest shingles.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from odflow.llm.storage import discard, key_to_id, row_key, store
 BANDS = 32
 ROWS_PER_BAND = 8
 _SLICE_BYTES = 1 << 19
+_COUNTERS = 1 << 18
 
 _SIGNED = (
     "key long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
@@ -257,28 +258,22 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_size: int, perc
     links = link(
         open_buckets.rows.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b").select("a", "b")
     )
-    leaders_per_bucket = 1
-    while True:
-        found = store(connected_components(links), "components").rows
-        placed = open_buckets.rows.join(found, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component")
-        )
-        mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        unsettled = store(placed.join(mixed.select("bucket"), "bucket"), "buckets")
-        discard(spark, open_buckets)
-        if unsettled.rows.isEmpty():
-            break
-        leaders = unsettled.rows.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(leaders_per_bucket)).alias("slot")).agg(
-            F.min(F.struct("node", "component")).alias("leader")
-        ).select("bucket", "leader")
-        links = links.union(link(
-            unsettled.rows.join(leaders, "bucket").where("component <> leader.component")
-            .select(F.least("leader.node", "node").alias("a"), F.greatest("leader.node", "node").alias("b")).distinct()
-        ))
-        done = leaders.select("bucket", F.col("leader.node").alias("node"))
-        open_buckets = store(unsettled.rows.join(done, ["bucket", "node"], "left_anti").select("bucket", "node"), "buckets")
-        discard(spark, unsettled)
-        leaders_per_bucket *= 4
+    found = store(connected_components(links), "components").rows
+    left = _mixed(open_buckets.rows, found).select(F.col("node").alias("key")).distinct()
+    rare = _rarest_shingles(store(compared.join(left, "key", "left_semi"), "texts").rows, shingle_size, percent)
+    unsettled = store(_mixed(rare, found), "buckets").rows
+    largest = unsettled.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", "count").alias("largest"))
+    alone = unsettled.join(largest, "bucket").where("component <> largest").select(
+        "bucket", F.col("node").alias("other"), F.col("component").alias("apart"), F.col("rest").alias("other_rest"),
+        F.col("size").alias("other_size"),
+    )
+    # Shingles after the first shared one are all two sets can still have in common.
+    enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+    links = links.union(link(
+        unsettled.join(alone, "bucket").where("component <> apart").where(enough)
+        .select(F.least("other", "node").alias("a"), F.greatest("other", "node").alias("b")).distinct()
+    ))
+    found = store(connected_components(links), "components").rows
 
     # Rows that repeat an id may hold different texts: the id joins their groups.
     if not signed.groupBy("key").count().where("count > 1").isEmpty():
@@ -287,6 +282,50 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_size: int, perc
     return _labelled(signed, sets, found)
 
 
+def _mixed(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` whose bucket holds several components, with each node's component."""
+    placed = buckets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return placed.join(mixed.select("bucket"), "bucket")
+
+
+def _rarest_shingles(texts: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """Each text's rarest shingles (``bucket``), as many as two linked texts can't all lack.
+
+    ``size`` is the number of the text's shingles, ``rest`` how many are no rarer.
+
+    Rarity comes from a table of counts by shingle hash whose size is fixed.  Its
+    collisions cost comparisons but no links: any order that all texts share is valid.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_COUNTERS, dtype=np.int64)
+        for batch in batches:
+            held = [t or b"" for t in batch.column(1).to_pylist()]
+            for low, high in _slices(held):
+                slots = np.concatenate(shingle_sets(held[low:high], shingle_size)) % np.uint64(_COUNTERS)
+                total += np.bincount(slots.astype(np.int64), minlength=_COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    counted = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(_COUNTERS, dtype=np.int64)
+    common[counted["slot"].to_numpy(np.int64)] = counted["n"]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, held = batch.column(0).to_pylist(), [t or b"" for t in batch.column(1).to_pylist()]
+            for low, high in _slices(held):
+                for key, own in zip(keys[low:high], shingle_sets(held[low:high], shingle_size), strict=True):
+                    n = len(own) - (-(-percent * len(own) // 100)) + 1
+                    rarest = own[np.lexsort((own, common[(own % np.uint64(_COUNTERS)).astype(np.int64)]))[:n]]
+                    same = np.ones(len(rarest), dtype=np.int64)
+                    columns = (rarest.view(np.int64), key * same, len(own) * same, len(own) - np.arange(len(rarest)))
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["bucket", "node", "size", "rest"])
+
+    return texts.mapInArrow(choose, "bucket long, node long, size long, rest long")
+
+
 def _labelled(signed: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
     """Every document with the component of the set it holds."""
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).otherwise(F.col("key"))
