@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.llm.components import connected_components
-from odflow.llm.storage import discard, key_to_id, row_key, store
+from odflow.llm.storage import key_to_id, row_key, store
 
 BANDS = 32
 ROWS_PER_BAND = 8

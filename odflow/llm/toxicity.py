@@ -21,6 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.llm.arrow import in_pieces
+from odflow.llm.near_duplicates import shingle_sets
+from odflow.llm.storage import store
+
 SHORTEST, LONGEST = 3, 16
 
 # Letters of other scripts, digits and signs, each with the Latin letter it imitates.
@@ -84,6 +88,39 @@ def evidence(automaton: ahocorasick.Automaton | None, text: str) -> tuple[float,
     return float(np.log1p(total)), float(np.log1p(100 * total / max(words, 20)))
 
 
+def _without_near_copies(texts: DataFrame) -> DataFrame:
+    """Thin out groups of near copies, whose common words would all look telling.
+
+    Near copies of one label mostly share the least hash of their shingles; of
+    rows that do, one stays.  A few such hashes in turn leave little of a group.
+    """
+    names = [f"least_{i}" for i in range(4)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
+        for batch in in_pieces(batches):
+            sets = shingle_sets([t.encode("utf-8", "surrogatepass") for t in batch.column(0).to_pylist()], 3)
+            least = [(s[:, None] * factors).min(axis=0) if len(s) else np.zeros(4, np.uint64) for s in sets]
+            hashes = np.array(least, dtype=np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(hashes[:, i]) for i in range(4))], names=["text", "toxic", *names])
+
+    thinned = texts.select("text", "toxic").mapInArrow(run, "text string, toxic int, " + ", ".join(f"{n} long" for n in names))
+    for name in names:
+        thinned = thinned.dropDuplicates(["toxic", name])
+    return thinned.select("text", "toxic")
+
+
+def _covered_by(entries: frozenset[str]):
+    """Keep the words that begin with one of the entries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [any(w[:n] in entries for n in range(SHORTEST, len(w))) for w in batch.column(0).to_pylist()]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _beginnings(texts: DataFrame) -> DataFrame:
     """``(toxic, beginning, docs)``: documents of each label with a word so beginning, partly summed."""
 
@@ -115,16 +152,20 @@ def _surprise(hits: np.ndarray, other: np.ndarray, rate: float) -> np.ndarray:
 def choose_entries(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Lexicon weights from documents counted by word beginning (toxic, clean).
 
-    Of beginnings of one another, the longest that keeps nearly all toxic
-    documents is taken.  The weight is the log-odds of the two labels.
+    The most surprising beginnings go first, and none of them may begin another.
+    Where a longer beginning keeps nearly all toxic documents, it is preferred.
+    The weight is the log-odds of the two labels.
     """
-    weights: dict[str, float] = {}
-    for b in sorted(counts, key=len):
+    hits, other = (np.array([c[i] for c in counts.values()], dtype=float) for i in (0, 1))
+    order = np.argsort(-_surprise(hits, other, toxic / (toxic + clean)), kind="stable")
+    names, weights, begun = list(counts), {}, set()
+    for b in (names[i] for i in order):
         t, c = counts[b]
         longer = any(counts.get(b + letter, (0, 0))[0] >= 0.9 * t for letter in "abcdefghijklmnopqrstuvwxyz")
-        covered = any(b[:n] in weights for n in range(SHORTEST, len(b)))
-        if not (longer or covered or b.endswith(" ")):
-            weights[b] = float(np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1)))
+        if longer or b.endswith(" ") or b in begun or any(b[:n] in weights for n in range(SHORTEST, len(b))):
+            continue
+        weights[b] = float(np.log((t + 0.5) / (toxic + 1)) - np.log((c + 0.5) / (clean + 1)))
+        begun.update(b[:n] for n in range(SHORTEST, len(b)))
     return weights
 
 
@@ -141,12 +182,12 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return beta
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_surprise: float = 18.0, exceptions: tuple[str, ...] = ()) -> Model:
+def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_surprise: float = 15.0, exceptions: tuple[str, ...] = ()) -> Model:
     """Fit a model to labelled documents (``doc_id``, ``text``) and labels (``doc_id``, ``toxic``).
 
     At most about ``max_rows`` labelled documents are used, chosen by a hash of
-    their ids; the bound keeps the lexicon and the fit on one machine.  Equal
-    texts count once, labels repeated for an id count as toxic if one says so.
+    their ids; the bound keeps the lexicon and the fit on one machine.  Texts that
+    are equal or nearly so count about once, labels repeated for an id count as toxic if one says so.
     ``exceptions`` adds phrases inside which no match counts.  Rows without id,
     label or text are left out.  Without both kinds of labels, or without a
     telling word, every text gets the same score.
@@ -156,14 +197,14 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_surpri
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(int(share * 1_000_003)))
     texts = (
         docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        .groupBy("text").agg(F.max("toxic").alias("toxic")).persist()
+        .groupBy("text").agg(F.max("toxic").alias("toxic"))
     )
+    texts = store(_without_near_copies(texts), "training").rows
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     rate = (toxic + 1) / (toxic + clean + 2)
     plain = Model({}, intercept=float(np.log(rate / (1 - rate))))
     if not toxic or not clean:
-        texts.unpersist()
         return plain
     counted = _beginnings(texts).groupBy("beginning").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("docs")).otherwise(0)).alias("hits"),
@@ -175,16 +216,12 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_surpri
     rows = rows[_surprise(rows["hits"].to_numpy(float), rows["other"].to_numpy(float), toxic / (toxic + clean)) >= min_surprise]
     weights = choose_entries({b: (t, c) for b, t, c in rows.itertuples(index=False)}, toxic, clean)
     if not weights:
-        texts.unpersist()
         return plain
-    under = F.lit(False)
-    for entry in weights:
-        under = under | F.col("beginning").startswith(entry)
-    excused = counted.where(F.col("beginning").endswith(" ") & (F.col("other") >= 3) & (F.col("hits") / toxic <= F.col("other") / clean) & under)
+    usual = counted.where(F.col("beginning").endswith(" ") & (F.col("other") >= 3) & (F.col("hits") / toxic <= F.col("other") / clean))
+    excused = usual.select("beginning").mapInArrow(_covered_by(frozenset(weights)), "beginning string")
     phrases = frozenset({r["beginning"] for r in excused.collect()} | {fold(e).strip() + " " for e in exceptions})
     model = Model(weights, phrases)
     seen = _evidence(texts, model, "toxic int").toPandas()
-    texts.unpersist()
     beta = _fit(seen[["total", "density"]].to_numpy(), seen["toxic"].to_numpy(float))
     return Model(weights, phrases, *map(float, beta))
 
