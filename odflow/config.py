@@ -41,7 +41,6 @@ class Options:
     origin_separator: str = ORIGIN_SEPARATOR
     broadcast_max_rows: int = 5_000_000
     hot_booking_rows: int = 100_000
-    hot_booking_share: float = 0.001
 
     def with_(self, **changes) -> "Options":
         return replace(self, **changes)

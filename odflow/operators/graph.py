@@ -10,14 +10,14 @@ the loop ends on a distributed convergence count.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.operators.journeys import KM_DECIMAL, with_pair_distance
 from odflow.operators.masters import Masters
 
-MAX_ROUNDS = 1000
-
 
 def _cut(df: DataFrame, round_no: int, every: int = 4) -> DataFrame:
     return df.checkpoint(eager=True) if round_no % every == 0 else df
@@ -60,7 +60,7 @@ def route_network_components(segments: DataFrame) -> DataFrame:
     edges = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = edges.checkpoint(eager=True)
     labels = nodes.select("airport", F.col("airport").alias("component")).checkpoint(eager=True)
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         offered = edges.join(labels, edges["src"] == labels["airport"]).select(
             F.col("dst").alias("airport"), "component")
         new = labels.unionByName(offered).groupBy("airport").agg(F.min("component").alias("component"))
@@ -87,7 +87,7 @@ def hub_hops(segments: DataFrame) -> DataFrame:
     edges = directed_edges(segments).select("src", "dst").checkpoint(eager=True)
     reached = spark.createDataFrame([(source, 0)], "airport string, hops int")
     frontier = reached.select("airport")
-    for hops in range(1, MAX_ROUNDS + 1):
+    for hops in count(1):
         nxt = (
             edges.join(frontier, edges["src"] == frontier["airport"])
             .select(F.col("dst").alias("airport")).distinct()
@@ -118,7 +118,7 @@ def shortest_route_km(segments: DataFrame, masters: Masters) -> DataFrame:
     best = spark.createDataFrame([(source,)], "airport string").select(
         "airport", F.struct(F.lit(0).cast("decimal(28,3)").alias("km"), F.lit(0).alias("legs")).alias("d"))
     best = best.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    for _ in count():
         relaxed = edges.join(best, edges["src"] == best["airport"]).select(
             F.col("dst").alias("airport"),
             F.struct((F.col("d.km") + F.col("w")).cast("decimal(28,3)").alias("km"),
@@ -166,7 +166,7 @@ def airport_rank(segments: DataFrame, damping: float = 0.85, tolerance: float =
     base = 1.0 / n
     x = nodes.select("airport", F.lit(base).alias("x")).checkpoint(eager=True)
     checked = x
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for round_no in count(1):
         flow = share.join(x, share["src"] == x["airport"]).groupBy(F.col("dst").alias("airport")).agg(
             F.sum(F.col("p") * F.col("x")).alias("inflow"))
         x = nodes.join(flow, "airport", "left").select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from odflow.config import Options
 from odflow.functions.geo import dms_to_decimal
+from odflow.session import checkpoint_root
 
 
 def decode_locations(locations: DataFrame, signed_hemispheres: bool = True) -> DataFrame:
@@ -184,9 +185,11 @@ def prepare_masters(distances: DataFrame, locations: DataFrame, exceptions: Data
     )
     small = all(row["count"] <= limit for row in probe)
     if small:
-        # Proven small: keep one cached partition each, so every broadcast
-        # of them is a single short task instead of one per shuffle partition.
-        dist, coords, exc = (df.coalesce(1).cache() for df in (dist, coords, exc))
+        # Proven small: written down as one partition each, so every broadcast of
+        # them is a single short task.  A cache would outlive the run and hide
+        # masters replaced since; these files belong to this run's plan alone.
+        checkpoint_root(dist.sparkSession)
+        dist, coords, exc = (df.coalesce(1).checkpoint(eager=True) for df in (dist, coords, exc))
     return Masters(distances=dist, coordinates=coords, exceptions=exc, broadcast=small)
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.operators.bookings import booking_stats, journeys_only
 from odflow.operators.masters import airport_coordinates
 
-MAX_ROUNDS = 500
-
 
 def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
     """Nearest centre of each point (squared Euclidean), ties to the lower number.
@@ -40,7 +40,7 @@ def airport_kmeans(locations: DataFrame, k: int = 8) -> DataFrame:
     seeds = points.orderBy("ap_cd_val").limit(k).collect()
     centres = [(r["lat"], r["lon"]) for r in seeds]
     assigned = _assign(points, centres).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    for _ in count():
         means = {r["cluster"]: (r["lat"], r["lon"]) for r in
                  assigned.groupBy("cluster").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")).collect()}
         centres = [means.get(j, c) for j, c in enumerate(centres)]

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from odflow.config import Options
 from odflow.operators.journeys import BOOKING, KM_DECIMAL, LEG_ORDER, leg_order, leg_piece
-
-MAX_HOT_KEYS = 10_000
+from odflow.session import checkpoint_root
 
 
 def hot_bookings(segments: DataFrame, opts: Options) -> list:
@@ -34,18 +33,16 @@ def hot_bookings(segments: DataFrame, opts: Options) -> list:
 
     One aggregate job counts rows per booking (partially, in every task)
     and finds the largest booking and the total.  Only when the largest
-    exceeds the threshold does a second job list the hot keys; there are at
-    most ``1 / hot_booking_share`` of them.
+    exceeds the threshold does a second job list the hot keys; each
+    holds more than ``hot_booking_rows`` rows.
     """
     counts = segments.groupBy(BOOKING).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.agg(F.sum("n").alias("total"), F.max("n").alias("largest")).first()
-    if top is None or top["total"] is None:
+    top = counts.agg(F.max("n").alias("largest")).first()
+    if top is None or top["largest"] is None:
         return []
-    threshold = max(opts.hot_booking_rows, int(opts.hot_booking_share * top["total"]))
-    if top["largest"] <= threshold:
+    if top["largest"] <= opts.hot_booking_rows:
         return []
-    limit = min(MAX_HOT_KEYS, int(1 / opts.hot_booking_share) + 1)
-    return [r[BOOKING] for r in counts.where(F.col("n") > threshold).limit(limit).collect()]
+    return [r[BOOKING] for r in counts.where(F.col("n") > opts.hot_booking_rows).collect()]
 
 
 def is_hot(keys: list) -> Column:
@@ -55,6 +52,16 @@ def is_hot(keys: list) -> Column:
     return test | F.col(BOOKING).isNull() if None in keys else test
 
 
+def fix_ranges(ranged: DataFrame) -> DataFrame:
+    """Number the ranges in ``_range`` and write the rows down.
+
+    Spark samples new range bounds for every job that uses a range
+    partitioning.  Values summed per range only fit rows that keep theirs.
+    """
+    checkpoint_root(ranged.sparkSession)
+    return ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+
 def _same_booking(left: DataFrame, right: DataFrame, key: str) -> Column:
     return left[BOOKING].eqNullSafe(right[key])
 
@@ -89,7 +96,7 @@ def hot_booking_window(legs: DataFrame, opts: Options, parts: int) -> DataFrame:
     ).drop("_legs")
 
     ranged = legs.repartitionByRange(parts, *[F.col(BOOKING).asc_nulls_first()], *leg_order())
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    ranged = fix_ranges(ranged)
     local = Window.partitionBy("_range", BOOKING).orderBy(*leg_order())
     whole_range = Window.partitionBy("_range", BOOKING)
     ranged = ranged.select(
@@ -140,7 +147,7 @@ def with_next_leg(legs: DataFrame, order_cols: list[str], columns: list[str], op
         return out
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = legs.where(is_hot(hot)).repartitionByRange(parts, F.col(BOOKING).asc_nulls_first(), *order)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    ranged = fix_ranges(ranged)
     inner = Window.partitionBy("_range", BOOKING).orderBy(*order)
     ranged = ranged.select("*", *[F.lead(c).over(inner).alias(f"_in_{c}") for c in columns],
                            F.count(F.lit(1)).over(Window.partitionBy("_range", BOOKING)).alias("_n"),

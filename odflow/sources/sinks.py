@@ -28,8 +28,14 @@ def booking_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def is_complete(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when a table was written to ``path``, on any file system Spark reads.
+
+    Job markers don't count: replacing single partitions leaves none.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(f.getPath().getName()[0] not in "._" for f in fs.listStatus(folder))
 
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:

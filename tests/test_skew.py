@@ -30,12 +30,12 @@ def test_hot_bookings_match_the_ordinary_path_and_sql(spark, tmp_path):
     for t in ("distance_master", "location_master", "backtrack_master"):
         spark.read.parquet(os.path.join(base, f"{t}.parquet")).write.parquet(os.path.join(folder, f"{t}.parquet"))
     s = read_inputs(spark, folder)
-    low = DEFAULT.with_(hot_booking_rows=100, hot_booking_share=0.05)
+    low = DEFAULT.with_(hot_booking_rows=100)
     assert set(hot_bookings(s.segments, low)) == {"HOT", None}
     m = prepare_masters(s.distances, s.locations, s.exceptions, low)
     spread = derive_od(s.segments, m, low)
     plan = spread._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
+    assert "_range#" in plan  # numbered ranges: the spread path
     rows, cols = duck(OD_OUTPUT_SQL, folder)
     assert_same_rows(spread, rows, cols)
 
@@ -52,7 +52,7 @@ def test_hot_bookings_keep_neighbouring_legs(spark, tmp_path):
     os.makedirs(folder)
     skewed.write.parquet(os.path.join(folder, "pnr_segments.parquet"))
     s = spark.read.parquet(os.path.join(folder, "pnr_segments.parquet"))
-    low = DEFAULT.with_(hot_booking_rows=100, hot_booking_share=0.05)
+    low = DEFAULT.with_(hot_booking_rows=100)
     for fn, sql in [
         (bookings.connection_flows, bookings.CONNECTION_FLOWS_SQL),
         (bookings.open_jaw_journeys, bookings.OPEN_JAW_JOURNEYS_SQL),
