@@ -50,14 +50,14 @@ def run_audit(spark: SparkSession, classified: DataFrame, segments: DataFrame, d
     """One-row run summary of an O&D derivation.
 
     The per-segment counts come from one aggregate over the classified
-    segments; the master counts and the tie count are small separate
-    aggregates whose single values are attached as literals.
+    segments; the input counts and the tie count are separate aggregates whose
+    single values are attached as literals, so a row lost on the way shows.
     """
-    counts = row_counts(distance=distances, location=locations, backtrack=exceptions)
+    counts = row_counts(segment=segments, distance=distances, location=locations, backtrack=exceptions)
     tied = tied_sequence_rows(segments).first()["tied_sequence_rows"]
     stats = classified.agg(*distance_coverage_metrics())
     return stats.select(
-        F.col("output_rows").alias("segment_rows"),
+        F.lit(counts["segment"]).cast("bigint").alias("segment_rows"),
         F.lit(counts["distance"]).cast("bigint").alias("distance_rows"),
         F.lit(counts["location"]).cast("bigint").alias("location_rows"),
         F.lit(counts["backtrack"]).cast("bigint").alias("backtrack_rows"),

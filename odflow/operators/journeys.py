@@ -16,15 +16,18 @@ broadcast joins that keep that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odflow.config import Options
 from odflow.functions.geo import great_circle_km
 from odflow.operators.masters import Masters
-from odflow.sources.sinks import BUCKET, booking_bucket
+from odflow.sources.sinks import BUCKET, DEFAULT_BUCKETS, booking_bucket
 
 BOOKING = "PNRHash"
+SLICE = "_booking_slice"
 LEG_ORDER = ["SEG_SEQ_NBR", "fl_dt", "orig_ap_cd", "destn_ap_cd", "OPT_ALN_CD"]
 
 # Distances are held as exact decimals of metres while they are summed, so
@@ -36,20 +39,25 @@ def leg_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in LEG_ORDER]
 
 
-def ordered_window(by_bucket: bool = False) -> Window:
-    """Legs of a booking in leg order; the default frame includes peers.
+def booking_slice(spark: SparkSession) -> Column:
+    """Part of its bucket a booking belongs to.
 
-    With ``by_bucket`` the window is also keyed by the booking bucket (a
-    function of the booking key, so the groups are the same); a frame
-    already shuffled by bucket then needs no further exchange.
+    Buckets are folders of the stored table and few; cut into slices, they
+    keep every task of a shuffle busy, with about four slices to a task.
     """
-    keys = [BUCKET, BOOKING] if by_bucket else [BOOKING]
-    return Window.partitionBy(*keys).orderBy(*leg_order())
+    slices = -(-4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // DEFAULT_BUCKETS)
+    return F.pmod(F.shiftright(F.xxhash64(BOOKING), 20), F.lit(slices)).cast("int")
 
 
-def whole_window(by_bucket: bool = False) -> Window:
-    """All legs of a booking, in leg order."""
-    return ordered_window(by_bucket).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def ordered_window(df: DataFrame) -> Window:
+    """Legs of a booking in leg order; the default frame includes peers.
+
+    Where ``df`` holds the booking's bucket and slice, the window is also keyed
+    by them (both follow from the booking key, so the groups are the same); a
+    frame already shuffled by them then needs no further exchange.
+    """
+    keys = [c for c in (BUCKET, SLICE) if c in df.columns]
+    return Window.partitionBy(*keys, BOOKING).orderBy(*leg_order())
 
 
 def _coordinates(masters: Masters, prefix: str) -> DataFrame:
@@ -129,8 +137,8 @@ def with_booking_window(df: DataFrame, opts: Options) -> DataFrame:
     All window expressions share one partitioning and ordering and are
     computed in one ``select``, so they run as a single sort and window pass.
     """
-    by_bucket = BUCKET in df.columns
-    ordered, whole = ordered_window(by_bucket), whole_window(by_bucket)
+    ordered = ordered_window(df)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     km = F.col("segment_distance").cast(KM_DECIMAL)
     out = df.select(
         "*",
@@ -153,11 +161,27 @@ def with_journey_distance(df: DataFrame, masters: Masters) -> DataFrame:
 def enrich_journeys(segments: DataFrame, masters: Masters, opts: Options) -> DataFrame:
     """Segments with every leg- and journey-level input of the O&D decision.
 
-    The rows are shuffled once, by booking bucket, before anything is
-    added to them (the narrowest rows cross the network); the broadcast
-    lookups then run in every task after the shuffle, the windows need no
-    further exchange, and a bucket-partitioned write can follow directly
-    (each bucket is held by one task, so it is written as few files).
+    The broadcast lookups of the legs run after the one shuffle of
+    :func:`_journeys`, those of the journeys keep its partitioning.
+    """
+    rows = _journeys(segments, opts, lambda legs: with_leg_distance(with_exception_flag(legs, masters), masters))
+    return with_journey_distance(rows, masters)
+
+
+def booking_journeys(segments: DataFrame, opts: Options) -> DataFrame:
+    """Segments with their journey's endpoints and itinerary, which need no master table."""
+    no_lookups = {"is_exception": F.lit(0), "segment_distance": F.lit(None).cast("double")}
+    rows = _journeys(segments, opts, lambda legs: legs.withColumns(no_lookups))
+    return rows.select(*segments.columns, "od_orig", "od_dest", "journey_operating")
+
+
+def _journeys(segments: DataFrame, opts: Options, with_lookups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Segments with what ``with_lookups`` adds to each leg and the values of their booking.
+
+    The rows are shuffled once, by booking bucket and slice, before anything
+    is added to them (the narrowest rows cross the network); the windows need
+    no further exchange, and a bucket-partitioned write can follow directly
+    (each task holds a few buckets, so each is written as few files).
 
     Bookings with too many rows for one task (see ``odflow.operators.skew``)
     are taken out first and derived by a path that spreads each of them
@@ -165,13 +189,13 @@ def enrich_journeys(segments: DataFrame, masters: Masters, opts: Options) -> Dat
     """
     from odflow.operators.skew import hot_booking_window, hot_bookings, is_hot
 
-    keyed = segments.withColumn(BUCKET, booking_bucket(F.col(BOOKING)))
+    spark = segments.sparkSession
+    keyed = segments.withColumns({BUCKET: booking_bucket(F.col(BOOKING)), SLICE: booking_slice(spark)})
     hot = hot_bookings(segments, opts)
     normal = keyed.where(~is_hot(hot)) if hot else keyed
-    legs = with_leg_distance(with_exception_flag(normal.repartition(F.col(BUCKET)), masters), masters)
-    rows = with_booking_window(legs, opts)
+    rows = with_booking_window(with_lookups(normal.repartition(BUCKET, SLICE)), opts)
     if hot:
-        parts = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot_legs = with_leg_distance(with_exception_flag(keyed.where(is_hot(hot)), masters), masters)
-        rows = rows.unionByName(hot_booking_window(hot_legs, opts, parts).select(*rows.columns))
-    return with_journey_distance(rows, masters)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot_rows = hot_booking_window(with_lookups(keyed.where(is_hot(hot))), opts, parts)
+        rows = rows.unionByName(hot_rows.select(*rows.columns))
+    return rows.drop(SLICE)

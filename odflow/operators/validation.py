@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from odflow.operators.masters import broadcast_if_small
 
-AIRPORT_CODE = r"^[A-Z]{3}$"
+AIRPORT_CODE = r"^[A-Z]{3}\z"
 QUARANTINE_COLUMNS = ["PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "fl_dt", "OPT_ALN_CD", "load_ts"]
 
 

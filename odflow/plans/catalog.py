@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.config import AS_WRITTEN, DEFAULT, JOURNEY_BASIS, Options
-from odflow.operators import bookings, classify, journeys, masters, routes, traffic
+from odflow.operators import bookings, classify, journeys, masters, routes, traffic, trips
 from odflow.operators.masters import Masters, prepare_masters
 from odflow.plans.od import classified, derive_od
 from odflow.session import table_home
@@ -49,7 +49,7 @@ def _enriched(spark: SparkSession, sf_dir: str, opts: Options = DEFAULT) -> Data
 
 def journey_endpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each segment with where its booking's journey starts and ends."""
-    return _enriched(spark, sf_dir).select(
+    return journeys.booking_journeys(_segments(spark, sf_dir), DEFAULT).select(
         "PNRHash", "SEG_SEQ_NBR", "orig_ap_cd", "destn_ap_cd", "od_orig", "od_dest")
 
 
@@ -104,12 +104,12 @@ def segment_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def commencement_and_finish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Point of commencement and of finish of each segment."""
-    return _enriched(spark, sf_dir).select("PNRHash", "SEG_SEQ_NBR", *classify.commencement_columns())
+    return journeys.booking_journeys(_segments(spark, sf_dir), DEFAULT).select("PNRHash", "SEG_SEQ_NBR", *classify.commencement_columns())
 
 
 def journey_itinerary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Space-separated itinerary of each segment's booking."""
-    return _enriched(spark, sf_dir).select("PNRHash", "SEG_SEQ_NBR", "journey_operating")
+    return journeys.booking_journeys(_segments(spark, sf_dir), DEFAULT).select("PNRHash", "SEG_SEQ_NBR", "journey_operating")
 
 
 def od_output_lazy(spark: SparkSession, sf_dir: str, opts: Options = DEFAULT) -> DataFrame:
@@ -143,6 +143,18 @@ def od_output_journey_basis(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_output(spark, metrics["path"])
 
 
+def od_job_separate_inputs(spark: SparkSession, sf_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The O&D job with a path for each input and one for its output; returns the table as written."""
+    from odflow.plans.od import read_output, run_od_job_on
+    from odflow.sources.tables import read_inputs_at, table_path
+
+    inputs = read_inputs_at(
+        spark, segments=table_path(sf_dir, "pnr_segments"), distances=table_path(sf_dir, "distance_master"),
+        locations=table_path(sf_dir, "location_master"), exceptions=table_path(sf_dir, "backtrack_master"), fmt=fmt)
+    metrics = run_od_job_on(inputs, table_home(spark, "od_job_separate_inputs", sf_dir), fmt=fmt)
+    return read_output(spark, metrics["path"], fmt)
+
+
 def od_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-row summary of an O&D run."""
     from odflow.operators.audit import run_audit
@@ -423,6 +435,21 @@ def sequence_tie_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bookings.sequence_tie_audit(_segments(spark, sf_dir))
 
 
+def trip_od(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One-way trips of every booking, split at stopovers, with flown and direct distance."""
+    return trips.trip_distances(*_both(spark, sf_dir))
+
+
+def trip_routings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Routings between each trip's origin and destination, with their shares."""
+    return trips.trip_routings(*_both(spark, sf_dir))
+
+
+def booking_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the trips of each pair were booked over the days before departure."""
+    return trips.booking_curve(_segments(spark, sf_dir))
+
+
 # --- change data capture, history and validation ----------------------------
 
 
@@ -500,18 +527,15 @@ def segment_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- streams -----------------------------------------------------------------
 
 
-def _stream_home(spark: SparkSession, job: str, sf_dir: str) -> str:
-    """A new folder for one run of a stream: its checkpoint and sink live there."""
-    import uuid
-
-    return os.path.join(table_home(spark, job, sf_dir), f"run-{uuid.uuid4().hex}")
+# A stream keeps its checkpoint next to its sink, in a folder that depends only on
+# the job and its input: the next run goes on where the last one stopped.
 
 
 def stream_route_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running leg and passenger counts per route over the segment stream."""
     from odflow.streaming.jobs import route_counts_stream, segment_stream
 
-    home = _stream_home(spark, "stream_route_counts", sf_dir)
+    home = table_home(spark, "stream_route_counts", sf_dir)
     out = os.path.join(home, "route_counts")
     route_counts_stream(segment_stream(spark, sf_dir, "pnr_segments.parquet"), out, os.path.join(home, "ckpt"))
     return spark.read.parquet(out)
@@ -521,7 +545,7 @@ def stream_hourly_load_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Segment rows, bookings and passengers per load hour over the segment stream."""
     from odflow.streaming.jobs import hourly_load_partials_stream, hourly_load_volume, segment_stream
 
-    home = _stream_home(spark, "stream_hourly_load_volume", sf_dir)
+    home = table_home(spark, "stream_hourly_load_volume", sf_dir)
     partials = os.path.join(home, "partials")
     hourly_load_partials_stream(segment_stream(spark, sf_dir, "pnr_segments.parquet"), partials,
                                 os.path.join(home, "ckpt"))
@@ -532,7 +556,7 @@ def stream_change_windows_watermark(spark: SparkSession, sf_dir: str) -> DataFra
     """Hourly change counts over the change stream, closed after one hour of lateness."""
     from odflow.streaming.jobs import change_stream, change_windows_stream
 
-    home = _stream_home(spark, "stream_change_windows_watermark", sf_dir)
+    home = table_home(spark, "stream_change_windows_watermark", sf_dir)
     out = os.path.join(home, "windows")
     change_windows_stream(change_stream(spark, sf_dir, "pnr_changes.parquet"), out, os.path.join(home, "ckpt"))
     return spark.read.parquet(out)
@@ -543,7 +567,7 @@ def stream_changes_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     from odflow.plans.refresh import current_segments
     from odflow.streaming.jobs import change_stream, changes_upsert_stream
 
-    home = _stream_home(spark, "stream_changes_upsert", sf_dir)
+    home = table_home(spark, "stream_changes_upsert", sf_dir)
     table = os.path.join(home, "segments")
     changes_upsert_stream(spark, change_stream(spark, sf_dir, "pnr_changes.parquet"),
                           _segments(spark, sf_dir), table, os.path.join(home, "ckpt"))
@@ -556,7 +580,7 @@ def stream_od_output(spark: SparkSession, sf_dir: str) -> DataFrame:
     from odflow.streaming.jobs import od_output_stream, segment_stream
 
     inputs = _inputs(spark, sf_dir)
-    home = _stream_home(spark, "stream_od_output", sf_dir)
+    home = table_home(spark, "stream_od_output", sf_dir)
     od_path = od_output_stream(spark, segment_stream(spark, sf_dir, "pnr_segments.parquet"),
                                _masters(inputs), home, os.path.join(home, "ckpt"))
     return read_output(spark, od_path)
@@ -696,7 +720,7 @@ def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = _inputs(spark, sf_dir)
     found = counts(pnr_segments=inputs.segments, distance_master=inputs.distances,
                    location_master=inputs.locations, backtrack_master=inputs.exceptions)
-    found["PNR_OD_OUTPUT"] = found["pnr_segments"]
+    found |= counts(PNR_OD_OUTPUT=od_output(spark, sf_dir))
     return spark.createDataFrame(sorted(found.items()), "table_name string, row_count bigint")
 
 

@@ -50,13 +50,23 @@ OUTPUT_TABLE = "PNR_OD_OUTPUT"
 
 
 def run_od_job(spark, base_dir: str, output_dir: str, opts: Options = DEFAULT, fmt: str = "parquet") -> dict:
-    """Read the four inputs, derive the O&D table and replace ``PNR_OD_OUTPUT``.
+    """Run the job on the four inputs of one folder; see :func:`run_od_job_on`."""
+    from odflow.sources.tables import read_inputs
+
+    return run_od_job_on(read_inputs(spark, base_dir, fmt), output_dir, opts, fmt)
+
 
-    The inputs are read with declared schemas; a missing required column
-    raises before anything is written.  The table is written partitioned by
-    booking bucket so later refreshes can replace whole bookings.  Returns
-    the run's metrics: input and output row counts and the legs lacking a
-    published leg or journey distance, gathered during the write itself.
+def run_od_job_on(inputs: Inputs, output_dir: str, opts: Options = DEFAULT, fmt: str = "parquet") -> dict:
+    """Derive the O&D table of ``inputs`` and replace ``PNR_OD_OUTPUT`` in ``output_dir``.
+
+    ``read_inputs_at`` reads inputs kept in separate places, with declared
+    schemas; a missing table or column raises there, before anything is
+    written.  The table is written in format ``fmt``, partitioned by booking
+    bucket so later refreshes can replace whole bookings.
+
+    Returns the run's metrics: the rows of each input, counted on their own,
+    the rows written, and the legs lacking a published leg or journey
+    distance, both gathered during the write.
     """
     import os
 
@@ -65,9 +75,7 @@ def run_od_job(spark, base_dir: str, output_dir: str, opts: Options = DEFAULT, f
 
     from odflow.operators.audit import row_counts
     from odflow.sources.sinks import BUCKET
-    from odflow.sources.tables import read_inputs
 
-    inputs = read_inputs(spark, base_dir, fmt)
     masters = masters_of(inputs, opts)
     observed = Observation("od_output")
     rows = classified(inputs.segments, masters, opts).observe(
@@ -78,15 +86,11 @@ def run_od_job(spark, base_dir: str, output_dir: str, opts: Options = DEFAULT, f
     )
     out = to_output(rows, opts, keep=[BUCKET])
     path = os.path.join(output_dir, OUTPUT_TABLE)
-    # Rows arrive partitioned by bucket from the derivation's one shuffle.
+    # Rows arrive clustered by bucket from the derivation's one shuffle.
     out.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(path)
-    metrics = dict(observed.get)
-    counts = row_counts(distance_rows=inputs.distances, location_rows=inputs.locations,
+    counts = row_counts(segment_rows=inputs.segments, distance_rows=inputs.distances, location_rows=inputs.locations,
                         backtrack_rows=inputs.exceptions)
-    metrics.update(counts)
-    metrics["segment_rows"] = metrics["output_rows"]
-    metrics["path"] = path
-    return metrics
+    return {**observed.get, **counts, "path": path}
 
 
 def read_output(spark, path: str, fmt: str = "parquet"):

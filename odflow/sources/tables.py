@@ -146,11 +146,19 @@ class Inputs:
 
 def read_inputs(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Inputs:
     """Read segments and the three masters from ``base_dir``."""
+    names = ("pnr_segments", "distance_master", "location_master", "backtrack_master")
+    return read_inputs_at(spark, *(table_path(base_dir, name) for name in names), fmt=fmt)
+
+
+def read_inputs_at(
+    spark: SparkSession, segments: str, distances: str, locations: str, exceptions: str, fmt: str = "parquet"
+) -> Inputs:
+    """Read segments and the three masters, each from a path of its own."""
     return Inputs(
-        segments=read_table(spark, table_path(base_dir, "pnr_segments"), "pnr_segments", fmt),
-        distances=read_table(spark, table_path(base_dir, "distance_master"), "distance_master", fmt),
-        locations=read_table(spark, table_path(base_dir, "location_master"), "location_master", fmt),
-        exceptions=read_table(spark, table_path(base_dir, "backtrack_master"), "backtrack_master", fmt),
+        segments=read_table(spark, segments, "pnr_segments", fmt),
+        distances=read_table(spark, distances, "distance_master", fmt),
+        locations=read_table(spark, locations, "location_master", fmt),
+        exceptions=read_table(spark, exceptions, "backtrack_master", fmt),
     )
 
 
