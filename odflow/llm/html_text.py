@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflow.llm.storage import store
+
 # Comments, elements whose content is no text, and tags; an unclosed comment or element runs to the end.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|canvas|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -201,5 +203,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 names=["page_id", "url", "text", "n_chars"],
             )
 
-    elected = sited.join(elect_containers(sited).hint("shuffle_hash"), "host", "left")
+    # Read back as a table, the votes are broadcast if they are small; else Spark can split a host with many pages.
+    containers = store(elect_containers(sited), "containers").rows
+    elected = sited.join(containers, "host", "left")
     return elected.select("page_id", "url", "html", "container").mapInArrow(run, "page_id long, url string, text string, n_chars long")
