@@ -7,9 +7,10 @@ buckets, and sets sharing a bucket are candidates.  A candidate pair must agree
 in its signatures and then in the full shingle sets.
 
 Within a bucket, sets are not compared all with all.  Each is compared with the
-first one it shares a bucket with, which joins most of a group.  Where a bucket
-still holds several components, an exact filter names the pairs left: two sets
-as alike as asked must share one of their few rarest shingles.
+first one it shares a bucket with, which joins most of a group, and then with a
+few random members of the bucket's largest component.  Where a bucket still
+holds several components, an exact filter names the pairs left: two sets as
+alike as asked must share one of their few rarest shingles.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from odflow.llm.storage import key_to_id, row_key, store
 
 BANDS = 32
 ROWS_PER_BAND = 8
+DRAWN = 16
 _SLICE_BYTES = 1 << 19
 _COUNTERS = 1 << 18
 
@@ -249,16 +251,21 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_size: int, perc
     wanted = open_buckets.rows.select(F.col("node").alias("key")).distinct()
     compared = store(texts.join(wanted, "key", "left_semi"), "texts").rows
 
-    def link(pairs: DataFrame) -> DataFrame:
-        likely = _with_both(pairs, nodes, "signature").mapInArrow(_agreeing(percent), "a long, b long")
-        exact = _with_both(likely.distinct(), compared, "text").mapInArrow(_linked(percent, shingle_size), "a long, b long")
+    def confirm(pairs: DataFrame) -> DataFrame:
+        exact = _with_both(pairs, compared, "text").mapInArrow(_linked(percent, shingle_size), "a long, b long")
         return store(exact, "links").rows
 
+    def link(pairs: DataFrame) -> DataFrame:
+        return confirm(_with_both(pairs, nodes, "signature").mapInArrow(_agreeing(percent), "a long, b long").distinct())
+
     # Most members of a group are linked with the first member they share a bucket with.
     links = link(
         open_buckets.rows.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b").select("a", "b")
     )
     found = store(connected_components(links), "components").rows
+    # Of a group whose members differ more, parts are still apart: most join through members drawn at random.
+    links = links.union(link(_with_drawn(_mixed(open_buckets.rows, found))))
+    found = store(connected_components(links), "components").rows
     left = _mixed(open_buckets.rows, found).select(F.col("node").alias("key")).distinct()
     rare = _rarest_shingles(store(compared.join(left, "key", "left_semi"), "texts").rows, shingle_size, percent)
     unsettled = store(_mixed(rare, found), "buckets").rows
@@ -269,7 +276,8 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_size: int, perc
     )
     # Shingles after the first shared one are all two sets can still have in common.
     enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
-    links = links.union(link(
+    # Nearly all pairs that pass have agreeing signatures, so their full sets are compared at once.
+    links = links.union(confirm(
         unsettled.join(alone, "bucket").where("component <> apart").where(enough)
         .select(F.least("other", "node").alias("a"), F.greatest("other", "node").alias("b")).distinct()
     ))
@@ -289,6 +297,20 @@ def _mixed(buckets: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(mixed.select("bucket"), "bucket")
 
 
+def _with_drawn(mixed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node outside its bucket's largest component and ``DRAWN`` random members of that component.
+
+    A node in several buckets takes the one with the largest such component, so
+    the pairs grow with the nodes, not with the size of a group.
+    """
+    drawn = F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(DRAWN)])
+    parts = mixed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), drawn.alias("drawn"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component", "drawn")).alias("largest"))
+    apart = mixed.join(largest, "bucket").where("component <> largest.component").groupBy("node").agg(F.max("largest").alias("largest"))
+    return apart.select("node", F.explode(F.array_distinct("largest.drawn")).alias("other")).select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def _rarest_shingles(texts: DataFrame, shingle_size: int, percent: int) -> DataFrame:
     """Each text's rarest shingles (``bucket``), as many as two linked texts can't all lack.
 
