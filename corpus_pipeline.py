@@ -32,13 +32,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents in the order that gives every stretch the target mix of sources."""
-    return mixing.mix(docs).orderBy("slot", "place", "doc_id").select(docs.columns)
+    """The same documents with their ``slot`` and ``place`` in the order that gives every stretch the target mix of sources."""
+    return mixing.mix(docs).drop("block")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of 1024 ids, as pieces of documents."""
-    return packing.pack(docs, queries.tokenizer_file())
+    """Token sequences of 1024 ids, as pieces of documents, numbered in the mixed order.
+
+    The documents are sorted here, as written files are not read back in the order of their rows.
+    """
+    return packing.pack(docs.orderBy("slot", "place", "doc_id"), queries.tokenizer_file())
 
 
 STAGES = [
