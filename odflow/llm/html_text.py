@@ -43,6 +43,8 @@ FURNITURE_NAMES = frozenset(
     "pager pagination popup promo promoted recommended related replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Furniture with this many times the running text of all that is outside furniture is taken for a wrapper of the page.
+WRAPPER_TIMES = 10
 _CLOSED_BY_BLOCK = frozenset(["p"])
 _SAME_CLOSES = frozenset("li dt dd tr td th option".split())
 
@@ -54,39 +56,85 @@ class Block(NamedTuple):
     text: str
     linked: int
 
+    @property
+    def running(self) -> int:
+        """Characters of running text; those in links count against it."""
+        return max(0, len(self.text) - 2 * self.linked)
+
+
+class Furniture:
+    """An element that looks like page furniture, and the next such element around it."""
+
+    def __init__(self, tag: str, around: Furniture | None) -> None:
+        self.tag, self.around = tag, around
+        self.running = 0
+        self.holds: set[str] = set()  # "article" and "main" if such an element is inside
+
+    def wraps(self, outside: int, article_outside: bool) -> bool:
+        """Whether the page's article is in here, given the running text outside furniture."""
+        if "main" in self.holds:
+            return True
+        if self.holds and not article_outside or self.tag in ("form", "head"):
+            return self.running > outside
+        return self.tag not in FURNITURE_TAGS and self.running > WRAPPER_TIMES * outside
+
 
 def _words(names: str) -> set[str]:
     return set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower()))
 
 
-def _container(tag: str, attributes: str, path: tuple[str, ...]) -> str | None:
-    """The generalised step an element adds to the path; None if it holds no article text."""
+def _container(tag: str, attributes: str, path: tuple[str, ...]) -> tuple[str, bool, bool]:
+    """The generalised step an element adds to the path, whether it looks like furniture, and whether its names do."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
-    if tag in FURNITURE_TAGS or attributes and _HIDDEN.search(attributes):
-        return None
-    inside_article = any(step.startswith(("article", "main")) for step in path)
-    if tag == "header" and not inside_article:
-        return None
-    if tag not in ("html", "body", "article", "main") and FURNITURE_NAMES & _words(" ".join(found.values())):
-        return None
+    named = bool(found) and not FURNITURE_NAMES.isdisjoint(_words(" ".join(found.values())))
+    furniture = (
+        tag in FURNITURE_TAGS
+        or bool(attributes and _HIDDEN.search(attributes))
+        or tag == "header" and not any(step.startswith(("article", "main")) for step in path)
+        or named and tag not in ("html", "body", "article", "main")
+    )
     classes = sorted(re.sub(r"\d+", "", found.get("class", "")).split())
-    return ".".join([tag, *classes])
+    return ".".join([tag, *classes]), furniture, named
+
+
+def _without_furniture(found: list[tuple[Block, Furniture | None]]) -> list[Block]:
+    """The blocks outside furniture; an element that wraps the article is none, but those inside it are."""
+    for block, part in found:
+        while part:
+            part.running += block.running
+            part = part.around
+    opened: set[Furniture | None] = {None}
+    while True:
+        kept = [block for block, part in found if part in opened]
+        closed = set()
+        for _, part in found:
+            while part not in opened:
+                if part.around in opened:
+                    closed.add(part)
+                    break
+                part = part.around
+        outside = sum(block.running for block in kept)
+        article = any(step.startswith(("article", "main")) for block in kept for step in block.path)
+        wrappers = {part for part in closed if part.wraps(outside, article)}
+        if not wrappers:
+            return kept
+        opened.add(max(wrappers, key=lambda part: ("main" in part.holds, part.running)))
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order, without those in page furniture."""
-    out: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...] | None]] = []  # open containers: tag, path or None in furniture
+    out: list[tuple[Block, Furniture | None]] = []
+    stack: list[tuple[str, tuple[str, ...], Furniture | None]] = []  # open containers: tag, path, furniture around
     pieces: list[str] = []
     links = linked = at = 0
 
     def close_block() -> None:
         nonlocal linked
-        path = stack[-1][1] if stack else ()
-        if pieces and path is not None:
+        if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                out.append(Block(path, text, linked))
+                _, path, part = stack[-1] if stack else ("", (), None)
+                out.append((Block(path, text, linked), part))
         pieces.clear()
         linked = 0
 
@@ -114,13 +162,18 @@ def blocks(html: str) -> list[Block]:
         elif tag not in VOID:
             if stack and (stack[-1][0] in _CLOSED_BY_BLOCK or stack[-1][0] == tag and tag in _SAME_CLOSES):
                 stack.pop()
-            around = stack[-1][1] if stack else ()
-            step = None if around is None else _container(tag, m[4], around)
+            _, around, part = stack[-1] if stack else ("", (), None)
+            step, furniture, named = _container(tag, m[4], around)
+            if tag in ("article", "main") and not named:
+                holder = part
+                while holder:
+                    holder.holds.add(tag)
+                    holder = holder.around
             if not m[4].endswith("/"):
-                stack.append((tag, None if step is None else (*around, step)))
+                stack.append((tag, (*around, step), Furniture(tag, part) if furniture else part))
     pieces.append(html[at:])
     close_block()
-    return out
+    return _without_furniture(out)
 
 
 _TEXT_TAGS = re.compile(r"(?:p|h\d?|li|ul|ol|dl|dt|dd|blockquote|pre|table|tbody|thead|tr|td|th|figure|figcaption)(?:\.|$)")
@@ -143,7 +196,7 @@ def best_container(page: list[Block]) -> tuple[str, float]:
     scores: dict[str, float] = defaultdict(float)
     for block in page:
         path = _containers(block.path)
-        worth = max(0, len(block.text) - 2 * block.linked)
+        worth = block.running
         for depth in range(len(path), 0, -1):
             named = path[depth - 1].startswith(("article", "main"))
             scores["/".join(path[:depth])] += worth * (2.0 if named else 1.0)
