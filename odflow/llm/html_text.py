@@ -3,8 +3,9 @@
 Pages of a host mostly share a template.  Each page scores its containers by the
 running text they hold and votes for the best one under a generalised path
 (tags with their classes, numbers left out).  Votes are summed per host, and
-every page is extracted from the container its host elected.  A page without
-such a container uses its own best one.
+every page is extracted from the container its host elected, together with the
+running text around it.  A page with little text in that container uses its own
+best one.
 """
 
 from __future__ import annotations
@@ -204,13 +205,43 @@ def best_container(page: list[Block]) -> tuple[str, float]:
     return max(scores.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
 
 
+def _running(page: list[Block], container: str) -> int:
+    return sum(b.running for b in page if f"{'/'.join(b.path)}/".startswith(f"{container}/"))
+
+
+def _branch(path: tuple[str, ...], container: str) -> str | None:
+    """The outermost step of ``path`` that leads away from the container; None inside it."""
+    at = ""
+    for step in path:
+        at += f"{step}/"
+        if at == f"{container}/":
+            return None
+        if not f"{container}/".startswith(at):
+            break
+    return at
+
+
 def text_in(page: list[Block], container: str | None) -> str:
-    """The blocks inside a container joined by line feeds; of the page's own best one if it has none such."""
-    inside = [b.text for b in page if f"{'/'.join(b.path)}/".startswith(f"{container}/")] if container else []
-    if not inside:
-        best = best_container(page)[0]
-        inside = [b.text for b in page if f"{'/'.join(b.path)}/".startswith(f"{best}/")] if best else [b.text for b in page]
-    return "\n".join(inside)
+    """The article around a container, its blocks joined by line feeds.
+
+    All blocks in the container belong to it, and so does what stands beside it
+    or further out, such as a title, a lead or another section, unless it is
+    mostly links.  If the page's own best container holds more than twice the
+    container's running text, it takes its place.
+    """
+    held = _running(page, container) if container else 0
+    if not held or 3 * held < sum(b.running for b in page):
+        own = best_container(page)[0]
+        if not held or _running(page, own) > 2 * held:
+            container = own
+    if not container:
+        return "\n".join(b.text for b in page)
+    branches = {path: _branch(path, container) for path in {b.path for b in page}}
+    worth: dict[str | None, int] = defaultdict(int)
+    for b in page:
+        title = b.path and re.match(r"h[12](?:\.|$)", b.path[-1])  # titles often link to their own page
+        worth[branches[b.path]] += len(b.text) - (0 if title else 2 * b.linked)
+    return "\n".join(b.text for b in page if branches[b.path] is None or worth[branches[b.path]] > 0)
 
 
 def elect_containers(pages: DataFrame) -> DataFrame:

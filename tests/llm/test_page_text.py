@@ -28,3 +28,23 @@ def test_long_furniture_is_no_wrapper():
     related = "<div class='related'>" + "<article><p>Another story in short.</p></article>" * 5 + "</div>"
     assert text(f"<article>{STORY}</article>{related}<div class='comments'><p>{'A reader says much. ' * 30}</p></div>") == TEXT
     assert text("<nav>Home</nav><footer>All rights reserved.</footer>") == ""
+
+
+LINKS = "<div class='more'><ul><li><a href='/1'>One more story</a></li><li><a href='/2'>And another</a></li></ul></div>"
+BODY = "<p>" + "The body of the story is long. " * 20 + "</p>"
+
+
+def test_title_lead_and_sections_around_the_container_stay():
+    page = (
+        f"<div class='post'><h2><a href='/me'>Title</a></h2><p>The lead.</p><div class='entry'>{BODY}</div>"
+        f"<div class='update'><p>A later section.</p></div></div>{LINKS}"
+    )
+    container = html_text.best_container(html_text.blocks(page))[0]
+    assert container == "div.post/div.entry"
+    lines = text(page, container).split("\n")
+    assert [*lines[:2], *lines[3:]] == ["Title", "The lead.", "A later section."] and len(lines) == 4
+
+
+def test_pages_with_little_text_in_the_elected_container_use_their_own():
+    page = f"<div class='post'><p>See below.</p></div><div class='report'>{BODY}<ul><li><a href='/source'>A source of the report</a></li></ul></div>"
+    assert text(page, "div.post").split("\n")[::2] == ["See below.", "A source of the report"]
