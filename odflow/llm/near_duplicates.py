@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from odflow.llm.components import connected_components
 from odflow.llm.storage import key_to_id, row_key, store
 
-BANDS = 32
-ROWS_PER_BAND = 8
+MINIMA = 256
+#: Of pairs just as alike as asked, at most this share may have no band in common.
+MISSED = 5e-5
 DRAWN = 16
 _SLICE_BYTES = 1 << 19
 _COUNTERS = 1 << 18
@@ -37,8 +38,8 @@ _SIGNED = (
 _random = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]  # A-Z count as a-z
-_FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS_PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 1 << 63, BANDS * ROWS_PER_BAND, dtype=np.uint64)
+_FACTORS = _random.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_OFFSETS = _random.integers(0, 1 << 63, MINIMA, dtype=np.uint64)
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -131,9 +132,20 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.T
 
 
-def _sign(shingle_size: int):
+def band_width(percent: int) -> int:
+    """Minima in a band: as many as still let pairs of this similarity share a band."""
+    for width in range(MINIMA, 1, -1):
+        if (1 - (percent / 100) ** width) ** (MINIMA // width) <= MISSED:
+            return width
+    return 1
+
+
+def _sign(shingle_size: int, percent: int):
+    width = band_width(percent)
+    n_bands = MINIMA // width
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band_no = np.arange(BANDS, dtype=np.uint64)
+        band_no = np.arange(n_bands, dtype=np.uint64)
         for batch in batches:
             keys, texts = batch.column(0), [t or b"" for t in batch.column(1).to_pylist()]
             for low, high in _slices(texts):
@@ -143,9 +155,9 @@ def _sign(shingle_size: int):
                 signature: list = [None] * len(sets)
                 if full:
                     minima = _signatures([sets[i] for i in full])
-                    rolled = np.broadcast_to(band_no, (len(full), BANDS)).copy()
-                    for k in range(ROWS_PER_BAND):
-                        rolled = _mix(rolled * _BASE + minima[:, k::ROWS_PER_BAND])
+                    rolled = np.broadcast_to(band_no, (len(full), n_bands)).copy()
+                    for k in range(width):
+                        rolled = _mix(rolled * _BASE + minima[:, k : n_bands * width : width])
                     short = (minima >> np.uint64(24)).astype(np.uint8)
                     for i, row, s in zip(full, rolled.view(np.int64), short, strict=True):
                         bands[i], signature[i] = row, s.tobytes()
@@ -170,7 +182,7 @@ def _agreeing(percent: int):
     The bound lies six standard deviations under the agreement expected at the
     threshold: a pair that belongs together passes.
     """
-    n, j = BANDS * ROWS_PER_BAND, percent / 100
+    n, j = MINIMA, percent / 100
     least = n * j - 6 * np.sqrt(n * j * (1 - j))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +251,7 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_size: int, perc
     texts = docs.select(
         row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).cast("binary").alias("text")
     )
-    signed = store(texts.mapInArrow(_sign(shingle_size), _SIGNED), "signatures").rows
+    signed = store(texts.mapInArrow(_sign(shingle_size, percent), _SIGNED), "signatures").rows
     worded = signed.where("n_shingles > 0")
     sets = worded.groupBy("set_a", "set_b").agg(F.min("key").alias("node"))
     nodes = store(
