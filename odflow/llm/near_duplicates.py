@@ -375,10 +375,16 @@ def keep_one_of_each(
 ) -> DataFrame:
     """The rows of ``docs`` that lead their near-duplicate group, with all columns.
 
-    The row with the smallest id stays.  Of rows repeating that id one stays.
-    Documents without words are no duplicates of each other and all stay.
+    Of each group of like texts the row with the smallest id stays; rows without
+    an id stand after all others.  Rows that repeat an id with unlike texts are
+    in different groups and each can stay.  Documents without words are no
+    duplicates of each other and all stay.
     """
-    key = row_key(F.col(id_col), F.col(text_col))
-    groups = _groups(docs, id_col, text_col, shingle_size, percent)
-    led = groups.where("key <> component").select(F.col("key").alias("__key")).distinct()
-    return docs.withColumn("__key", key).join(led, "__key", "left_anti").dropDuplicates(["__key"]).drop("__key")
+    has_words = F.coalesce(F.col(text_col).cast("string").rlike(r"[^\t-\r ]"), F.lit(False))
+    # The key stands for id and text, so that a repeated id does not join unlike texts.
+    worded = docs.where(has_words).withColumn("__key", F.xxhash64(F.col(id_col), F.col(text_col)))
+    groups = _groups(worded.select("__key", text_col), "__key", text_col, shingle_size, percent)
+    members = worded.select("__key", F.col(id_col).alias("id")).join(groups.select(F.col("key").alias("__key"), "component").distinct(), "__key")
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "__key")).alias("first")
+    leaders = members.groupBy("component").agg(first).select("first.__key")
+    return worded.join(leaders, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key").union(docs.where(~has_words))
