@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm import chat, fingerprints, html_text, line_dedup, mixing, near_duplicates, nearest, packing, toxicity, warc
+from odflow.llm import chat, fingerprints, html_text, line_dedup, mixing, near_duplicates, nearest, packing, repetitions, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -85,3 +85,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a corpus mixed by tempered source weights."""
     return mixing.mix(_read(spark, folder, "documents")).select("doc_id", "source", "slot", "block", "place")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the strongest one and digests of all runs and of the text without repeats."""
+    found = repetitions.collapse_runs(docs).withColumn("best", repetitions.strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
