@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm import chat, fingerprints, html_text, line_dedup, mixing, near_duplicates, nearest, packing, repetitions, toxicity, warc
+from odflow.llm import chat, fingerprints, html_text, language, line_dedup, mixing, near_duplicates, nearest, packing, repetitions, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,6 +87,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(_read(spark, folder, "documents")).select("doc_id", "source", "slot", "block", "place")
 
 
+def language_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt without a held-out fifth of them."""
+    docs = _read(spark, folder, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = language.learn(docs.where(~apart), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return language.identify(docs, model).select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Periodic runs of every document: their number, the strongest one and digests of all runs and of the text without repeats."""
     found = repetitions.collapse_runs(docs).withColumn("best", repetitions.strongest_run(F.col("runs")))
