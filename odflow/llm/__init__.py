@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``toxicity`` - weighted lexicon scores
 * ``packing`` - token sequences of fixed length
 * ``mixing`` - interleaving of sources by target weight
+* ``language`` - language identification with models of word pieces
+* ``phrases`` - phrases whose words occur together more often than apart
+* ``repetitions`` - stretches that repeat the same words periodically
 
 ``queries`` applies them to the tables of a folder.
 """

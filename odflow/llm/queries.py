@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm import chat, fingerprints, html_text, language, line_dedup, mixing, near_duplicates, nearest, packing, repetitions, toxicity, warc
+from odflow.llm import chat, fingerprints, html_text, language, line_dedup, mixing, near_duplicates, nearest, packing, phrases, repetitions, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -95,6 +95,11 @@ def language_labels(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", apart.alias("held_out"), "lang_pred", "score")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words that bind most firmly in each language."""
+    return phrases.collocations(_read(spark, folder, "documents"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Periodic runs of every document: their number, the strongest one and digests of all runs and of the text without repeats."""
     found = repetitions.collapse_runs(docs).withColumn("best", repetitions.strongest_run(F.col("runs")))
