@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,26 @@ BUDGET = 1_000_000
 CELLS = 1 << 20
 SPREAD = -1
 _RARE = -2
-_TEXT_BYTES = 1 << 24
+_TEXT_BYTES = 1 << 23
 _SALTS = 64
 
 
-def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, pa.Array, np.ndarray]:
-    """Words of a batch numbered per language: numbers, language and word of each number, and whether the next word goes on."""
+class Symbols(NamedTuple):
+    """The words of a batch, in order, numbered per language.
+
+    ``language`` (a number), ``name`` of the language and ``word`` belong to
+    each number.  ``goes_on`` tells for each place whether the next word is in
+    the same part of the same text.
+    """
+
+    numbers: np.ndarray
+    goes_on: np.ndarray
+    language: np.ndarray
+    name: pa.Array
+    word: pa.Array
+
+
+def _symbols(batch: pa.RecordBatch) -> Symbols:
     words = split_words(batch.column("text"), BLANKS + STOPS, lower=True)
     languages = batch.column("lang").dictionary_encode()
     own = np.repeat(languages.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.diff(words.bounds))
@@ -54,7 +69,7 @@ def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, pa.Array, np.
     coded = pa.array(own * max(1, len(words.distinct)) + words.codes).dictionary_encode()
     cell = coded.dictionary.to_numpy(zero_copy_only=False)
     language, word = np.divmod(cell, max(1, len(words.distinct)))
-    return coded.indices.to_numpy(), languages.dictionary.take(pa.array(language)), words.distinct.take(pa.array(word)), goes_on
+    return Symbols(coded.indices.to_numpy(), goes_on, language, languages.dictionary.take(pa.array(language)), words.distinct.take(pa.array(word)))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -62,9 +77,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _TEXT_BYTES):
-            numbers, language, word, _ = _symbols(batch)
-            n = np.bincount(numbers, minlength=len(word))
-            yield pa.RecordBatch.from_arrays([language, word.cast(pa.string()), pa.array(n)], names=["lang", "word", "n"])
+            found = _symbols(batch)
+            n = np.bincount(found.numbers, minlength=len(found.word))
+            yield pa.RecordBatch.from_arrays([found.name, found.word.cast(pa.string()), pa.array(n)], names=["lang", "word", "n"])
 
     return docs.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
@@ -85,14 +100,20 @@ def _first_word_groups(words: DataFrame, least: int, budget: int) -> tuple[np.nd
     return groups, int(load[large].sum() // budget) + 1
 
 
-def _sequences(docs: DataFrame, groups: np.ndarray, depth: int) -> DataFrame:
-    """``(lang, phrase, n, part)``: word sequences of 2 to ``depth`` words from every place, summed within tasks."""
+def _sequences(docs: DataFrame, groups: np.ndarray, spread: int, depth: int) -> DataFrame:
+    """``(tree, lang, whole, phrases, n)``: word sequences of 2 to ``depth`` words from every place, by the tree they belong to.
+
+    They are summed within a task and travel packed, one row for each tree and
+    language: the phrases on lines, and their counts as 32-bit numbers.
+    """
+    after = int(groups.max(initial=0)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _TEXT_BYTES):
-            numbers, language, word, goes_on = _symbols(batch)
-            names = zip(language.cast(pa.binary()).to_pylist(), word.to_pylist(), strict=True)
-            group = groups[np.array([zlib.crc32(b"%b\0%b" % name) for name in names], dtype=np.int64) % CELLS]
+            numbers, goes_on, language, name, word = _symbols(batch)
+            names = zip(name.cast(pa.binary()).to_pylist(), word.to_pylist(), strict=True)
+            checksum = np.array([zlib.crc32(b"%b\0%b" % pair) for pair in names], dtype=np.int64)
+            group = groups[checksum % CELLS]
             rare = group[numbers] == _RARE
             open_ = ~rare
             columns, key = [numbers], numbers.astype(np.int64)
@@ -101,52 +122,68 @@ def _sequences(docs: DataFrame, groups: np.ndarray, depth: int) -> DataFrame:
                 last = max(0, len(open_) - d)
                 open_[:last] &= goes_on[d - 1 : d - 1 + last] & ~rare[d:]
                 open_[last:] = False
-                follower = np.full(len(numbers), -1, dtype=np.int64)
+                follower = np.full(len(numbers), -1, dtype=np.int32)
                 follower[open_] = numbers[np.flatnonzero(open_) + d]
                 columns.append(follower)
                 key = pa.array(key * (len(word) + 1) + follower + 1).dictionary_encode().indices.to_numpy().astype(np.int64)
-            if not len(key):
-                continue
             n = np.bincount(key)
             sample = np.zeros(len(n), dtype=np.int64)
             sample[key] = np.arange(len(key))
-            sample = sample[columns[1][sample] >= 0]
-            taken = [word.take(pa.array(c[sample], mask=c[sample] < 0)) for c in columns]
-            phrase = pc.binary_join_element_wise(*taken, b" ", null_handling="skip").cast(pa.string())
-            first = numbers[sample]
+            keep = columns[1][sample] >= 0
+            n, columns = n[keep].astype(np.int32), [c[sample[keep]] for c in columns]
+            if not len(n):
+                continue
+            tree, mixed = group[columns[0]], checksum[columns[0]]
+            for c in columns[1:]:
+                mixed = mixed * 1_000_003 + np.where(c >= 0, checksum[c], 0)
+            whole = tree != SPREAD
+            tree = np.where(whole, tree, after + (mixed ^ (mixed >> 32)) % spread)
+            order = np.lexsort((columns[0], language[columns[0]], tree))
+            n, tree, whole, columns = n[order], tree[order], whole[order], [c[order] for c in columns]
+            own = language[columns[0]]
+            at = np.flatnonzero(np.concatenate(([True], (tree[1:] != tree[:-1]) | (own[1:] != own[:-1]))))
+            bounds = np.append(at, len(n)).astype(np.int32)
+            taken = [word.take(pa.array(c, mask=c < 0)) for c in columns]
+            phrases = pc.binary_join_element_wise(*taken, b" ", null_handling="skip")
             yield pa.RecordBatch.from_arrays(
-                [language.take(pa.array(first)), phrase, pa.array(n[key[sample]]), pa.array(group[first])], names=["lang", "phrase", "n", "part"]
+                [
+                    pa.array(tree[at]), name.take(pa.array(columns[0][at])), pa.array(whole[at]),
+                    pc.binary_join(pa.ListArray.from_arrays(bounds, phrases), b"\n").cast(pa.string()),
+                    pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds * np.int32(4)), pa.py_buffer(n)]),
+                ],
+                names=["tree", "lang", "whole", "phrases", "n"],
             )
 
-    return docs.mapInArrow(run, "lang string, phrase string, n long, part long")
+    return docs.mapInArrow(run, "tree long, lang string, whole boolean, phrases string, n binary")
 
 
 def _subtrees(depth: int, least: int):
-    """Counts of all nodes below the first words of one group of sequences."""
+    """Counts of all nodes below the first words of one tree."""
 
-    def build(sequences: pa.Table) -> pa.Table:
-        sequences = sequences.combine_chunks()
-        phrases = sequences["phrase"].combine_chunks() if sequences.num_rows else pa.array([], pa.string())
+    def build(packed: pa.Table) -> pa.Table:
+        lines = pc.split_pattern(packed["phrases"].combine_chunks(), "\n")
+        phrases, rows = pc.list_flatten(lines), pc.list_parent_indices(lines)
+        n = np.concatenate([np.frombuffer(counts, np.int32) for counts in packed["n"].to_pylist()]).astype(np.int64)
         words = split_words(phrases, BLANKS)
-        path = np.full((len(phrases), depth + 1), -1, dtype=np.int64)
-        path[:, 0] = sequences["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
-        row = np.repeat(np.arange(len(phrases)), np.diff(words.bounds))
+        path = np.full((len(n), depth + 1), -1, dtype=np.int32)
+        path[:, 0] = packed["lang"].combine_chunks().dictionary_encode().indices.take(rows)
+        row = np.repeat(np.arange(len(n)), np.diff(words.bounds))
         path[row, np.arange(len(row)) - words.bounds[row] + 1] = words.codes
         order = np.lexsort(path.T[::-1])
-        path, n = path[order], sequences["n"].to_numpy()[order]
-        whole = sequences["part"][0].as_py() >= 0
+        path, n = path[order], n[order]
+        whole = packed["whole"][0].as_py()
         new, found = np.ones(len(path), dtype=bool), []
         new[1:] = (path[1:, :2] != path[:-1, :2]).any(axis=1)
         for d in range(2, depth + 1):
             new[1:] |= path[1:, d] != path[:-1, d]
             at = np.flatnonzero(new)
             total = np.add.reduceat(n, at)
-            # A leaf is whole in any group; an inner node only where its first word is.
+            # A leaf is whole in any tree; an inner node only where its first word is.
             keep = (path[at, d] >= 0) & ((total >= least) | (not whole and d < depth))
             at, total = at[keep], total[keep]
             taken = [words.distinct.take(pa.array(path[at, i])) for i in range(1, d + 1)]
             found.append(pa.table({
-                "lang": sequences["lang"].take(pa.array(order[at])).cast(pa.string()),
+                "lang": packed["lang"].take(rows.take(pa.array(order[at]))).cast(pa.string()),
                 "phrase": pc.binary_join_element_wise(*taken, b" ").cast(pa.string()),
                 "words": pa.array(np.full(len(at), d), pa.int32()),
                 "n": pa.array(total),
@@ -159,10 +196,7 @@ def _subtrees(depth: int, least: int):
 
 def count_phrases(docs: DataFrame, words: DataFrame, depth: int, least: int, budget: int = BUDGET) -> DataFrame:
     """``(lang, phrase, words, n)``: phrases of 2 to ``depth`` words that occur ``least`` times or more."""
-    groups, spread = _first_word_groups(words, least, budget)
-    after = int(groups.max(initial=0)) + 1
-    dealt = F.when(F.col("part") == SPREAD, F.lit(after) + F.crc32(F.col("phrase").cast("binary")) % spread).otherwise(F.col("part"))
-    trees = _sequences(docs, groups, depth).withColumn("tree", dealt).groupBy("tree")
+    trees = _sequences(docs, *_first_word_groups(words, least, budget), depth).groupBy("tree")
     nodes = store(trees.applyInArrow(_subtrees(depth, least), "lang string, phrase string, words int, n long, whole boolean"), "phrase-nodes").rows
     added = nodes.where("not whole").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return nodes.where("whole").drop("whole").unionByName(added)
