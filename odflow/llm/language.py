@@ -29,7 +29,7 @@ UNKNOWN = "und"
 LONGEST_WORD = 24
 _STRIDE = 8
 _CELLS = 1 << 16
-_TEXT_BYTES = 1 << 23
+_TEXT_BYTES = 1 << 22
 #: Added per byte to log probabilities while learning, to keep products of many pieces in range.
 _TILT = 5.0
 #: Share of each language's probability that is spread evenly over all pieces.

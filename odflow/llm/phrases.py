@@ -5,8 +5,8 @@ that start somewhere in the texts, cut after a few words.  That tree is too
 large for one machine, so it is built in parts: first words are counted and
 grouped so that the sequences of a group fit a memory budget, and each group's
 subtrees are built on their own.  A first word that exceeds the budget alone
-is extended to the full depth: its sequences are dealt to many groups, and the
-totals of the inner nodes are added up afterwards.
+is extended by the next word, and so on: its subtrees are dealt to many groups,
+and the few nodes above them are added up afterwards.
 
 Sequences end before a word too rare to be in any phrase asked for.
 """
@@ -101,10 +101,12 @@ def _first_word_groups(words: DataFrame, least: int, budget: int) -> tuple[np.nd
 
 
 def _sequences(docs: DataFrame, groups: np.ndarray, spread: int, depth: int) -> DataFrame:
-    """``(tree, lang, whole, phrases, n)``: word sequences of 2 to ``depth`` words from every place, by the tree they belong to.
+    """``(tree, lang, prefix, phrases, n)``: word sequences of 2 to ``depth`` words from every place, by the tree they belong to.
 
-    They are summed within a task and travel packed, one row for each tree and
-    language: the phrases on lines, and their counts as 32-bit numbers.
+    All sequences that share their first ``prefix`` words meet in one tree: the
+    words up to the first one that fits the budget, as what begins with them
+    can't occur more often than it.  Sequences are summed within a task and
+    travel packed: the phrases on lines, and their counts as 32-bit numbers.
     """
     after = int(groups.max(initial=0)) + 1
 
@@ -133,28 +135,30 @@ def _sequences(docs: DataFrame, groups: np.ndarray, spread: int, depth: int) ->
             n, columns = n[keep].astype(np.int32), [c[sample[keep]] for c in columns]
             if not len(n):
                 continue
-            tree, mixed = group[columns[0]], checksum[columns[0]]
+            tree, prefix = group[columns[0]], np.ones(len(n), dtype=np.int32)
+            mixed, frequent = checksum[columns[0]], tree == SPREAD
             for c in columns[1:]:
-                mixed = mixed * 1_000_003 + np.where(c >= 0, checksum[c], 0)
-            whole = tree != SPREAD
-            tree = np.where(whole, tree, after + (mixed ^ (mixed >> 32)) % spread)
-            order = np.lexsort((columns[0], language[columns[0]], tree))
-            n, tree, whole, columns = n[order], tree[order], whole[order], [c[order] for c in columns]
+                mixed = np.where(frequent, mixed * 1_000_003 + np.where(c >= 0, checksum[c], 0), mixed)
+                prefix += frequent
+                frequent = frequent & ((c < 0) | (group[c] == SPREAD))
+            tree = np.where(tree == SPREAD, after + (mixed ^ (mixed >> 32)) % spread, tree)
+            order = np.lexsort((columns[0], prefix, language[columns[0]], tree))
+            n, tree, prefix, columns = n[order], tree[order], prefix[order], [c[order] for c in columns]
             own = language[columns[0]]
-            at = np.flatnonzero(np.concatenate(([True], (tree[1:] != tree[:-1]) | (own[1:] != own[:-1]))))
+            at = np.flatnonzero(np.concatenate(([True], (tree[1:] != tree[:-1]) | (own[1:] != own[:-1]) | (prefix[1:] != prefix[:-1]))))
             bounds = np.append(at, len(n)).astype(np.int32)
             taken = [word.take(pa.array(c, mask=c < 0)) for c in columns]
             phrases = pc.binary_join_element_wise(*taken, b" ", null_handling="skip")
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(tree[at]), name.take(pa.array(columns[0][at])), pa.array(whole[at]),
+                    pa.array(tree[at]), name.take(pa.array(columns[0][at])), pa.array(prefix[at]),
                     pc.binary_join(pa.ListArray.from_arrays(bounds, phrases), b"\n").cast(pa.string()),
                     pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds * np.int32(4)), pa.py_buffer(n)]),
                 ],
-                names=["tree", "lang", "whole", "phrases", "n"],
+                names=["tree", "lang", "prefix", "phrases", "n"],
             )
 
-    return docs.mapInArrow(run, "tree long, lang string, whole boolean, phrases string, n binary")
+    return docs.mapInArrow(run, "tree long, lang string, prefix int, phrases string, n binary")
 
 
 def _subtrees(depth: int, least: int):
@@ -171,23 +175,24 @@ def _subtrees(depth: int, least: int):
         path[row, np.arange(len(row)) - words.bounds[row] + 1] = words.codes
         order = np.lexsort(path.T[::-1])
         path, n = path[order], n[order]
-        whole = packed["whole"][0].as_py()
+        prefix = packed["prefix"].to_numpy()[rows.take(pa.array(order))]
         new, found = np.ones(len(path), dtype=bool), []
         new[1:] = (path[1:, :2] != path[:-1, :2]).any(axis=1)
         for d in range(2, depth + 1):
             new[1:] |= path[1:, d] != path[:-1, d]
             at = np.flatnonzero(new)
             total = np.add.reduceat(n, at)
-            # A leaf is whole in any tree; an inner node only where its first word is.
-            keep = (path[at, d] >= 0) & ((total >= least) | (not whole and d < depth))
-            at, total = at[keep], total[keep]
+            # A node above the shared prefix may have other parts in other trees.
+            whole = prefix[at] <= d
+            keep = (path[at, d] >= 0) & ((total >= least) | ~whole)
+            at, total, whole = at[keep], total[keep], whole[keep]
             taken = [words.distinct.take(pa.array(path[at, i])) for i in range(1, d + 1)]
             found.append(pa.table({
                 "lang": packed["lang"].take(rows.take(pa.array(order[at]))).cast(pa.string()),
                 "phrase": pc.binary_join_element_wise(*taken, b" ").cast(pa.string()),
                 "words": pa.array(np.full(len(at), d), pa.int32()),
                 "n": pa.array(total),
-                "whole": pa.array(np.full(len(at), whole or d == depth)),
+                "whole": pa.array(whole),
             }))
         return pa.concat_tables(found)
 
