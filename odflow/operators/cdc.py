@@ -117,6 +117,27 @@ def segment_changes_merge(segments: DataFrame, changes: DataFrame) -> DataFrame:
     return live_rows(apply_changes(as_state(segment_dedup_latest(segments)), changes))
 
 
+def row_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """What turns ``before`` into ``after``: one row per key that differs, with ``chg_op`` first.
+
+    Both tables have the same columns and at most one row per key; keys are not
+    NULL.  'I' marks a key only ``after`` has and 'U' one whose other columns
+    differ (NULL equals NULL), both with the new row; 'D' marks a key only
+    ``before`` has, with the old row.
+    """
+    old, new = (t.select(F.struct(*before.columns).alias(side), *key) for t, side in ((before, "_old"), (after, "_new")))
+    both = old.join(new, key, "full_outer")
+    op = F.when(F.col("_old").isNull(), "I").when(F.col("_new").isNull(), "D").when(~F.col("_old").eqNullSafe(F.col("_new")), "U")
+    rows = both.select(op.alias("chg_op"), F.coalesce("_new", "_old").alias("_row")).where("chg_op is not null")
+    return rows.select("chg_op", "_row.*")
+
+
+def apply_row_changes(before: DataFrame, feed: DataFrame, key: list[str]) -> DataFrame:
+    """``before`` with the changes of :func:`row_changes` applied by key."""
+    kept = before.join(feed.select(*key), key, "left_anti").select(*before.columns)
+    return kept.unionByName(feed.where("chg_op <> 'D'").drop("chg_op"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 SEGMENT_DEDUP_LATEST_SQL = """

@@ -470,6 +470,39 @@ def segment_dedup_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
+def segment_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trusted segment table, written next to the quarantine of the bookings left out."""
+    from odflow.operators.cleaning import clean_segments
+    from odflow.sources.sinks import overwrite
+
+    clean, quarantine = clean_segments(_segments(spark, sf_dir))
+    home = table_home(spark, "segment_clean", sf_dir)
+    overwrite(quarantine, f"{home}/quarantine")
+    overwrite(clean, f"{home}/segments")
+    return spark.read.parquet(f"{home}/segments")
+
+
+def segment_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each segment through the change feed, written as a table."""
+    from odflow.operators.history import segment_history as history
+    from odflow.sources.sinks import overwrite
+
+    path = table_home(spark, "segment_history", sf_dir)
+    overwrite(history(_segments(spark, sf_dir), _changes(spark, sf_dir)), path)
+    return spark.read.parquet(path)
+
+
+def od_output_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the booking changes did to the O&D table, written as a table of changes."""
+    from odflow.plans.refresh import od_change_feed
+    from odflow.sources.sinks import overwrite
+
+    inputs = _inputs(spark, sf_dir)
+    path = table_home(spark, "od_output_change_feed", sf_dir)
+    overwrite(od_change_feed(inputs.segments, _changes(spark, sf_dir), _masters(inputs)), path)
+    return spark.read.parquet(path)
+
+
 def change_feed_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each change number of the change feed once."""
     from odflow.operators.cdc import change_feed_dedup as dedup

@@ -10,6 +10,8 @@ explicit ``NULLS FIRST`` and ordered ``string_agg`` instead of window lists.
 
 from __future__ import annotations
 
+from odflow.operators.classify import OUTPUT_COLUMNS
+
 DMS = r"^\s*(-?)([0-9]{1,3})\.([0-9]{1,2})\.([0-9]{1,2}) *([A-Za-z]*)\s*$"
 
 LEG_ORDER_SQL = (
@@ -245,6 +247,19 @@ def od_after_changes_sql() -> str:
     return _over(SEGMENT_CHANGES_MERGE_SQL, od_base_sql()) + OUTPUT_SELECT
 
 
+def od_change_feed_sql() -> str:
+    from odflow.operators.cdc import SEGMENT_CHANGES_MERGE_SQL, SEGMENT_DEDUP_LATEST_SQL
+
+    before = _over(SEGMENT_DEDUP_LATEST_SQL, od_base_sql()) + OUTPUT_SELECT
+    others = [c for c in OUTPUT_COLUMNS if c not in ("PNR", "SegSequenceNumber")]
+    differs = " OR ".join(f"b.{c} IS DISTINCT FROM a.{c}" for c in others)
+    columns = ", ".join(f"CASE WHEN a.PNR IS NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in OUTPUT_COLUMNS)
+    return f"""
+SELECT CASE WHEN b.PNR IS NULL THEN 'I' WHEN a.PNR IS NULL THEN 'D' ELSE 'U' END AS chg_op, {columns}
+FROM ({before}) b FULL OUTER JOIN ({od_after_changes_sql()}) a ON a.PNR = b.PNR AND a.SegSequenceNumber = b.SegSequenceNumber
+WHERE a.PNR IS NULL OR b.PNR IS NULL OR {differs}"""
+
+
 def od_month_refresh_sql(month: str = "2026-03") -> str:
     sel = (f" WHERE PNRHash IN (SELECT PNRHash FROM pnr_segments WHERE PNRHash IS NOT NULL"
            f" AND strftime(fl_dt, '%Y-%m') = '{month}')")
