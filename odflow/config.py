@@ -30,8 +30,12 @@ class Options:
         dropped and the degrees keep their own sign (the legacy decoding).
     origin_separator: text between the journey origin and the leg list of the
         journey itinerary; the legacy output used none.
-    broadcast_max_rows: largest cleaned master table (rows) that is broadcast
+    broadcast_max_bytes: largest table (bytes of its values) that is broadcast
         to the segment joins; a larger one is joined by shuffle instead.
+    hot_booking_rows: bookings with more rows are spread over several tasks.
+    buckets: parts by booking key that the O&D table is shuffled and stored in;
+        writers of whole tables derive it from the table's size.
+    bucket_bytes: input bytes a stored bucket is meant for.
     """
 
     home_carrier: str = HOME_CARRIER
@@ -39,8 +43,10 @@ class Options:
     rewrite_endpoints: bool = True
     signed_hemispheres: bool = True
     origin_separator: str = ORIGIN_SEPARATOR
-    broadcast_max_rows: int = 5_000_000
+    broadcast_max_bytes: int = 256 << 20
     hot_booking_rows: int = 100_000
+    buckets: int = 64
+    bucket_bytes: int = 1 << 30
 
     def with_(self, **changes) -> "Options":
         return replace(self, **changes)

@@ -31,6 +31,8 @@ def segment_history(segments: DataFrame, changes: DataFrame) -> DataFrame:
         *CHANGED_COLUMNS, F.struct(*KEPT_COLUMNS).alias("_base"),
     )
     named = changes.where(F.col("PNRHash").isNotNull() & F.col("SEG_SEQ_NBR").isNotNull() & F.col("change_id").isNotNull())
+    # Dealt out like the base rows, so that the union needs no further exchange.
+    named = named.repartition(*KEY)
     events = base.unionByName(named.select(*KEY, "change_id", "chg_op", "change_ts", *CHANGED_COLUMNS), allowMissingColumns=True)
     in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("change_id"))
     repeated = F.coalesce(F.lag("change_id").over(in_order) == F.col("change_id"), F.lit(False))

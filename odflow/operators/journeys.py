@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from odflow.config import Options
 from odflow.functions.geo import great_circle_km
 from odflow.operators.masters import Masters
-from odflow.sources.sinks import BUCKET, DEFAULT_BUCKETS, booking_bucket
+from odflow.sources.sinks import BUCKET, booking_bucket
 
 BOOKING = "PNRHash"
 SLICE = "_booking_slice"
@@ -39,13 +39,13 @@ def leg_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in LEG_ORDER]
 
 
-def booking_slice(spark: SparkSession) -> Column:
+def booking_slice(spark: SparkSession, buckets: int) -> Column:
     """Part of its bucket a booking belongs to.
 
-    Buckets are folders of the stored table and few; cut into slices, they
-    keep every task of a shuffle busy, with about four slices to a task.
+    Buckets are folders of the stored table and may be few; cut into slices,
+    they keep every task of a shuffle busy, with about four slices to a task.
     """
-    slices = -(-4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // DEFAULT_BUCKETS)
+    slices = -(-4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
     return F.pmod(F.shiftright(F.xxhash64(BOOKING), 20), F.lit(slices)).cast("int")
 
 
@@ -190,7 +190,7 @@ def _journeys(segments: DataFrame, opts: Options, with_lookups: Callable[[DataFr
     from odflow.operators.skew import hot_booking_window, hot_bookings, is_hot
 
     spark = segments.sparkSession
-    keyed = segments.withColumns({BUCKET: booking_bucket(F.col(BOOKING)), SLICE: booking_slice(spark)})
+    keyed = segments.withColumns({BUCKET: booking_bucket(F.col(BOOKING), opts.buckets), SLICE: booking_slice(spark, opts.buckets)})
     hot = hot_bookings(segments, opts)
     normal = keyed.where(~is_hot(hot)) if hot else keyed
     rows = with_booking_window(with_lookups(normal.repartition(BUCKET, SLICE)), opts)

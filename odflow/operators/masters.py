@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odflow.config import Options
+from odflow.config import DEFAULT, Options
 from odflow.functions.geo import dms_to_decimal
 from odflow.session import checkpoint_root
 
@@ -161,29 +161,32 @@ class Masters:
         return F.broadcast(df) if self.broadcast else df
 
 
+def value_bytes(df: DataFrame) -> Column:
+    """Bytes of one row's values, each with the slot it takes in memory."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    return sum(texts, F.lit(8 + 8 * len(df.columns))).cast("long")
+
+
+def is_small(df: DataFrame, max_bytes: int) -> bool:
+    """True when the values of ``df`` take at most ``max_bytes``, summed where the rows lie."""
+    return (df.agg(F.sum(value_bytes(df))).first()[0] or 0) <= max_bytes
+
+
 def prepare_masters(distances: DataFrame, locations: DataFrame, exceptions: DataFrame, opts: Options) -> Masters:
     """Clean the masters and check, with one small job, that they may be broadcast.
 
-    Broadcasting is allowed only when every cleaned master has at most
-    ``opts.broadcast_max_rows`` rows; otherwise the joins are left to the
-    planner, which shuffles both sides.  The check reads at most that many
-    rows plus one per master, so it stays cheap even if a master grows.
+    Broadcasting is allowed only when the values of every cleaned master take at
+    most ``opts.broadcast_max_bytes``; otherwise the joins are left to the
+    planner, which shuffles both sides.  The sizes are summed in every task.
     Masters that pass the check are cached as one partition each (they are
     small and used by up to seven lookups each).
     """
     dist = distance_master_clean(distances)
     coords = airport_coordinates(locations, opts.signed_hemispheres)
     exc = exception_pairs(exceptions)
-    limit = opts.broadcast_max_rows
-    probe = (
-        dist.select(F.lit(0).alias("t")).limit(limit + 1)
-        .unionByName(coords.select(F.lit(1).alias("t")).limit(limit + 1))
-        .unionByName(exc.select(F.lit(2).alias("t")).limit(limit + 1))
-        .groupBy("t")
-        .count()
-        .collect()
-    )
-    small = all(row["count"] <= limit for row in probe)
+    sizes = [df.select(F.lit(i).alias("t"), value_bytes(df).alias("size")) for i, df in enumerate((dist, coords, exc))]
+    totals = sizes[0].union(sizes[1]).union(sizes[2]).groupBy("t").agg(F.sum("size").alias("size")).collect()
+    small = all(row["size"] <= opts.broadcast_max_bytes for row in totals)
     if small:
         # Proven small: written down as one partition each, so every broadcast of
         # them is a single short task.  A cache would outlive the run and hide
@@ -245,11 +248,9 @@ SELECT ap_cd_val, latitude, longitude, latitude_decimal IS NOT NULL AS latitude_
 FROM d WHERE latitude_decimal IS NULL OR longitude_decimal IS NULL"""
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
-    """``df`` hinted for broadcast only after a bounded check that it is small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT.broadcast_max_bytes) -> DataFrame:
+    """``df`` hinted for broadcast only after a check that its values take at most ``max_bytes``.
 
-    The check reads at most ``max_rows + 1`` rows; beyond that the join is
-    left to the planner, which shuffles both sides.
+    Beyond that the join is left to the planner, which shuffles both sides.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if is_small(df, max_bytes) else df

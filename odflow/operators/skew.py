@@ -3,8 +3,8 @@
 A NULL or placeholder booking key can gather a large share of all rows into
 one booking.  The ordinary path keeps each booking in one task (its window
 needs all of its legs together), which would leave one task with that whole
-share.  Such "hot" bookings are found with a cheap partial aggregate and
-derived here instead:
+share.  Such "hot" bookings are found with a mergeable sketch of frequent keys
+and derived here instead:
 
 * booking-level values (endpoints, exception count, flown total, itinerary)
   are partial aggregates, reduced in every task before the shuffle;
@@ -27,21 +27,26 @@ from odflow.config import Options
 from odflow.operators.journeys import BOOKING, KM_DECIMAL, LEG_ORDER, leg_order, leg_piece
 from odflow.session import checkpoint_root
 
+# Keys that the sketch of frequent bookings returns, and keys that it keeps counts of.
+_CANDIDATES = 10_000
+_TRACKED = 100_000
+
 
 def hot_bookings(segments: DataFrame, opts: Options) -> list:
-    """Booking keys (``None`` for the NULL booking) with too many rows for one task.
+    """Booking keys (``None`` for the NULL booking) with more than ``hot_booking_rows`` rows.
 
-    One aggregate job counts rows per booking (partially, in every task)
-    and finds the largest booking and the total.  Only when the largest
-    exceeds the threshold does a second job list the hot keys; each
-    holds more than ``hot_booking_rows`` rows.
+    Every task sketches the frequent keys of its rows; only the sketches meet,
+    never one row per booking.  The few keys that may be large are then counted
+    exactly.  With the sizes below, no key with more than about a
+    ten-thousandth of all rows is missed: a smaller one adds little to its task,
+    however large the table.
     """
-    counts = segments.groupBy(BOOKING).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.agg(F.max("n").alias("largest")).first()
-    if top is None or top["largest"] is None:
-        return []
-    if top["largest"] <= opts.hot_booking_rows:
+    sketch = F.expr(f"approx_top_k({BOOKING}, {_CANDIDATES}, {_TRACKED})")
+    found = segments.agg(sketch.alias("top")).first()["top"] or []
+    likely = [r["item"] for r in found if r["count"] > opts.hot_booking_rows]
+    if not likely:
         return []
+    counts = segments.where(is_hot(likely)).groupBy(BOOKING).agg(F.count(F.lit(1)).alias("n"))
     return [r[BOOKING] for r in counts.where(F.col("n") > opts.hot_booking_rows).collect()]
 
 

@@ -35,14 +35,15 @@ def derive_od(segments: DataFrame, masters: Masters, opts: Options = DEFAULT, ke
 
 def write_od_table(segments: DataFrame, masters: Masters, path: str, opts: Options = DEFAULT,
                    fmt: str = "parquet") -> None:
-    """Replace the O&D table at ``path``, partitioned by booking bucket.
+    """Replace the O&D table at ``path``, partitioned by booking bucket, with as many buckets as its size asks for.
 
     The derivation already holds each bucket in one task, so the write adds
     no exchange and each bucket folder gets few files.
     """
-    from odflow.sources.sinks import BUCKET
+    from odflow.sources.sinks import BUCKET, bucket_count, with_buckets
 
-    rows = derive_od(segments, masters, opts, keep_bucket=True)
+    opts = opts.with_(buckets=bucket_count(segments, opts.bucket_bytes))
+    rows = with_buckets(derive_od(segments, masters, opts, keep_bucket=True), "PNR", opts.buckets)
     rows.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(path)
 
 
@@ -74,8 +75,9 @@ def run_od_job_on(inputs: Inputs, output_dir: str, opts: Options = DEFAULT, fmt:
     from pyspark.sql import functions as F
 
     from odflow.operators.audit import row_counts
-    from odflow.sources.sinks import BUCKET
+    from odflow.sources.sinks import BUCKET, bucket_count, with_buckets
 
+    opts = opts.with_(buckets=bucket_count(inputs.segments, opts.bucket_bytes))
     masters = masters_of(inputs, opts)
     observed = Observation("od_output")
     rows = classified(inputs.segments, masters, opts).observe(
@@ -84,7 +86,7 @@ def run_od_job_on(inputs: Inputs, output_dir: str, opts: Options = DEFAULT, fmt:
         F.count_if(F.col("master_km").isNull()).alias("missing_master_leg"),
         F.count_if(F.col("od_master_km").isNull()).alias("missing_master_journey"),
     )
-    out = to_output(rows, opts, keep=[BUCKET])
+    out = with_buckets(to_output(rows, opts, keep=[BUCKET]), "PNR", opts.buckets)
     path = os.path.join(output_dir, OUTPUT_TABLE)
     # Rows arrive clustered by bucket from the derivation's one shuffle.
     out.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(path)

@@ -8,19 +8,23 @@ where the package is installed: pass ``fmt="delta"``).
 
 Tables that are refreshed per booking are partitioned by ``booking_bucket``,
 a hash of the booking key, so a refresh rewrites only the buckets holding
-changed bookings and leaves every other file untouched.
+changed bookings and leaves every other file untouched.  The number of buckets
+follows the table's size and is stored with it, as metadata of its key column.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "booking_bucket"
 DEFAULT_BUCKETS = 64
+#: Input bytes that a bucket of a large table is meant for.
+BUCKET_BYTES = 1 << 30
+_BUCKETS_KEY = "booking_buckets"
+_UNKNOWN_BYTES = 1 << 62
 
 
 def booking_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -28,6 +32,27 @@ def booking_bucket(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def bucket_count(df: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Buckets for a table made from ``df``: one per ``bucket_bytes`` of what is read for it, and never few.
+
+    Adds up Spark's size estimates of the tables behind ``df``, which runs no
+    job.  Where a source can't tell its size, the least number is used.
+    """
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return max(DEFAULT_BUCKETS, -(-size // bucket_bytes)) if size < _UNKNOWN_BYTES else DEFAULT_BUCKETS
+
+
+def with_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` with its number of buckets noted on its key column, where written files keep it."""
+    return df.withMetadata(key, {_BUCKETS_KEY: buckets})
+
+
+def buckets_of(df: DataFrame, key: str) -> int:
+    """The number of buckets a stored table was written with."""
+    return df.schema[key].metadata.get(_BUCKETS_KEY, DEFAULT_BUCKETS)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when a table was written to ``path``, on any file system Spark reads.
 
@@ -59,48 +84,32 @@ def replace_partitions(
 ) -> None:
     """Replace exactly the partitions of ``path`` that ``rows`` holds values for.
 
-    ``rows`` must contain the full new content of each partition it touches
-    (it may have been derived from ``path`` itself).  It is first written to
-    a fresh staging folder next to the table, which cuts its lineage to the
-    old files, then copied over the touched partitions with dynamic
-    partition overwrite; untouched partitions are never rewritten.  A rerun
-    with the same input writes the same partitions again, so a stop between
-    the two steps is repaired by running the job again.
+    ``rows`` must contain the full new content of each partition it touches and
+    may have been derived from ``path`` itself: the new files are written once,
+    next to the table, and swapped in when all of them are complete.  A job
+    that fails before the swap leaves the table as it was; untouched
+    partitions are never rewritten.
 
     ``touched`` lists partition values that must be replaced even when
     ``rows`` has nothing left for them; those partitions are overwritten
     with an empty file set.  ``clustered`` says the rows already arrive
-    grouped by partition value (each value in few tasks), so the staging
-    write needs no rebalancing shuffle.
+    grouped by partition value (each value in few tasks), so the write needs
+    no rebalancing shuffle.
     """
-    stage = os.path.join(os.path.dirname(path.rstrip("/")), f".stage-{os.path.basename(path)}-{uuid.uuid4().hex}")
-    if clustered:
-        rows.write.format(fmt).mode("overwrite").partitionBy(partition_col).save(stage)
-    else:
-        overwrite(rows, stage, fmt, [partition_col])
-    staged = spark.read.format(fmt).load(stage)
+    written = Observation()
+    rows = rows if clustered else rows.hint("rebalance", partition_col)
     (
-        # The staged files already lie in their partition folders.
-        staged.write.format(fmt)
+        rows.observe(written, F.collect_set(partition_col).alias("values"))
+        .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .save(path)
     )
-    if touched:
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
-        empty = spark.createDataFrame([], staged.drop(partition_col).schema)
-        for value in sorted(set(touched) - present):
-            empty.write.format(fmt).mode("overwrite").save(os.path.join(path, f"{partition_col}={value}"))
-    remove_own_folder(spark, stage)
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+    emptied = set(touched or []) - set(written.get["values"])
+    empty = spark.createDataFrame([], rows.drop(partition_col).schema)
+    for value in sorted(emptied):
+        empty.write.format(fmt).mode("overwrite").save(os.path.join(path, f"{partition_col}={value}"))
 
 
 def write_snapshot(df: DataFrame, path: str, snapshot: str, fmt: str = "parquet") -> None:

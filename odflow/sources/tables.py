@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and readers that enforce them.
 
-Each input is read with an explicit ``StructType`` so that no schema is
-inferred at scale and a missing or mistyped column fails before any write.
+Each input has an explicit ``StructType``, so that its types never depend on how
+it was stored and a missing column fails before any write.
 Column names keep the source system's spelling and case.
 """
 
@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEGMENTS = T.StructType(
@@ -109,29 +110,21 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read input table ``name`` from ``path`` with its declared schema.
-
-    The file's own schema is checked against the required columns first, so
-    a missing column raises :class:`MissingColumnError` instead of silently
-    reading NULLs; then the declared schema is applied so types never depend
-    on inference.
+    """Read input table ``name`` from ``path`` with its declared columns and types.
+
+    The table's own schema is read first and a missing required column raises
+    :class:`MissingColumnError` instead of silently reading NULLs.  The declared
+    types are then applied by casts, as transactional formats such as Delta
+    keep a schema of their own and refuse one given to the reader; a cast to
+    the type a column already has costs nothing.  Absent optional columns are
+    filled with typed NULLs.
     """
-    declared = SCHEMAS[name]
     found = spark.read.format(fmt).load(path)
     require_columns(found, REQUIRED[name], name)
     present = {c.lower() for c in found.columns}
-    if all(f.name.lower() in present for f in declared.fields):
-        return spark.read.format(fmt).schema(declared).load(path)
-    # Optional columns absent from the file are filled with typed NULLs.
-    from pyspark.sql import functions as F
-
-    cols = [
-        F.col(f.name).cast(f.dataType).alias(f.name)
-        if f.name.lower() in present
-        else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in declared.fields
-    ]
-    return found.select(*cols)
+    return found.select(
+        *[(F.col(f.name) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]]
+    )
 
 
 @dataclass(frozen=True)

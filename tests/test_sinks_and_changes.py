@@ -90,3 +90,43 @@ def test_segment_validation_passes_clean_rows_on_unchanged(spark):
     assert failed.count() == checked.select(F.sum(F.size("reasons"))).first()[0]
     assert passed.columns == i.segments.columns
     assert passed.where(F.col("PNRHash").isNull() | F.col("fl_dt").isNull()).count() == 0
+
+
+def _files(path):
+    return {os.path.join(d, f) for d, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
+
+
+def test_few_changed_bookings_rewrite_a_small_share_of_a_large_table(spark, tmp_path):
+    from odflow.config import DEFAULT
+    from odflow.operators.masters import prepare_masters
+    from odflow.plans.od import derive_od, read_output, write_od_table
+    from odflow.plans.refresh import current_segments, merge_changes_into, refresh_after_changes, write_segment_table
+    from odflow.sources.sinks import buckets_of
+    from odflow.sources.tables import read_changes, read_inputs
+
+    base = os.path.join(data_root(), "sf0.01")
+    inputs, opts = read_inputs(spark, base), DEFAULT.with_(bucket_bytes=3_000)  # as if a bucket held 3 kB, not 1 GB
+    masters = prepare_masters(inputs.distances, inputs.locations, inputs.exceptions, opts)
+    seg_path, od_path = str(tmp_path / "segments"), str(tmp_path / "od")
+    write_segment_table(inputs.segments, seg_path, opts.bucket_bytes)
+    write_od_table(current_segments(spark, seg_path), masters, od_path, opts)
+    assert buckets_of(spark.read.parquet(seg_path), "PNRHash") > 200
+    before = _files(seg_path), _files(od_path)
+    named = read_changes(spark, base).where("PNRHash is not null").select("PNRHash").distinct().orderBy("PNRHash").limit(10)
+    changes = read_changes(spark, base).join(named, "PNRHash", "left_semi").select(*CHANGES.fieldNames())
+    refresh_after_changes(spark, od_path, seg_path, changes, masters, opts)
+    for old, path in zip(before, (seg_path, od_path), strict=True):
+        assert 0 < len(old - _files(path)) < 0.1 * len(old)
+    merged = current_segments(spark, seg_path).drop("last_change_id")
+    expected = derive_od(merged, masters, opts)
+    found = read_output(spark, od_path)
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+    assert merge_changes_into(spark, seg_path, changes.limit(0)) == []
+
+
+def test_broadcast_check_counts_bytes(spark):
+    from odflow.operators.masters import is_small
+
+    rows = spark.createDataFrame([("x" * 100_000, 1), (None, None)], "wide string, n int")
+    assert is_small(rows, 101_000) and not is_small(rows, 99_000)
+    assert is_small(rows.limit(0), 0)
