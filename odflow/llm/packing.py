@@ -10,17 +10,19 @@ lengths are powers of two, which need no padding either.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from odflow.llm.arrow import in_pieces
 
-
 SEQUENCE = 1024
 OPEN_SEQUENCES = 64
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +44,30 @@ def load_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Ids of whole texts of any shape.
+
+    The fast encoder's pattern can't pass very long runs of white space; texts
+    with one are encoded by the slower library that reads the file itself.
+    """
+
+    LONG_GAP = 100_000
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self._file = tokenizer_json
+        self._fast = load_encoding(tokenizer_json)
+        self._gap = re.compile(rf"\s{{{self.LONG_GAP}}}")
+
+    @cached_property
+    def _steady(self) -> Tokenizer:
+        return Tokenizer.from_file(self._file)
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) >= self.LONG_GAP and self._gap.search(text):
+            return np.array(self._steady.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return self._fast.encode_to_numpy(text, allowed_special="all")
+
+
 Piece = tuple[int | None, int, np.ndarray, int]  # document, ids before the piece, its ids, ids of the document
 
 
@@ -115,7 +141,7 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE, open_sequ
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = load_encoding(tokenizer_json), Packer(length, open_sequences)
+        encoder, packer = Encoder(tokenizer_json), Packer(length, open_sequences)
         place, held = 0, []
         numbers = None
 
@@ -135,7 +161,7 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE, open_sequ
         for batch in in_pieces(batches):
             for number, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 numbers = number if numbers is None else numbers
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+                ids = encoder.encode(text or "")
                 for sequence in packer.add(doc_id, np.append(ids, np.uint32(end_id))):
                     emit(sequence)
                 if len(held) >= 2000:
