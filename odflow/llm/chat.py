@@ -44,20 +44,26 @@ class Template:
 
 
 class Codec:
-    """Escapes and unescapes texts, and splits formatted text into turns."""
+    """Escapes and unescapes texts, and splits formatted text into turns.
+
+    A backslash follows every character that begins a control string and every
+    backslash.  So no control string is left in an escaped text, not even for a
+    tokenizer that looks for them anywhere, nor where a text meets a mark.
+    """
 
     ESCAPE = "\\"
 
     def __init__(self, template: Template) -> None:
+        if any(len(s) < 2 or self.ESCAPE in s for s in template.control_strings):
+            raise ValueError("control strings need two characters or more and no backslash")
         self.template = template
-        # A backslash goes before each backslash and each first character of a control string.
         firsts = "".join(sorted({s[0] for s in template.control_strings} | {self.ESCAPE}))
         self._special = re.compile(f"([{re.escape(firsts)}])")
-        self._escaped = re.compile(r"\\(.)", re.DOTALL)
+        self._escaped = re.compile(rf"([{re.escape(firsts)}])\\")
         self._opening = {opening: role for role, (opening, _) in template.marks.items()}
 
     def escape(self, text: str) -> str:
-        return self._special.sub(r"\\\1", text)
+        return self._special.sub(r"\1\\", text)
 
     def unescape(self, text: str) -> str:
         return self._escaped.sub(r"\1", text)
@@ -102,16 +108,17 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 2000) -> Iter
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
 
 
-_SEGMENTS = pa.schema([("conv_id", pa.int64()), ("turn_no", pa.int64()), ("segment", pa.string()), ("loss", pa.bool_()), ("valid", pa.bool_())])
+_SEGMENTS = pa.schema([("conv_id", pa.int64()), ("turn_no", pa.int64()), ("part", pa.int64()), ("segment", pa.string()), ("loss", pa.bool_()), ("valid", pa.bool_())])
 
 
 def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
-    """Segments ``(conv_id, turn_no, segment, loss, valid)`` of every conversation, in order.
+    """Segments ``(conv_id, turn_no, part, segment, loss, valid)`` of every conversation, in order.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A conversation's
     rows stay together and sorted within one partition and are streamed, so a
-    very long conversation needs no more memory than a short one.  ``turn_no``
-    counts from 0 and ``valid`` says whether the roles so far follow the
+    very long conversation needs no more memory than a short one.  ``turn_no`` and
+    ``part``, the segment's place in its turn, count from 0, so that stored
+    segments can be put back in order.  ``valid`` says whether the roles so far follow the
     template's order; invalid conversations are formatted all the same.
 
     * Rows are ordered by turn, then role, then text; a NULL turn comes first.
@@ -129,8 +136,8 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
                     if conv_id != current:
                         current, turn_no, state, valid = conv_id, 0, "", True
                     valid = valid and role in template.follows.get(state, ())
-                    for segment, loss in codec.segments(role, text or ""):
-                        yield conv_id, turn_no, segment, loss, valid
+                    for part, (segment, loss) in enumerate(codec.segments(role, text or "")):
+                        yield conv_id, turn_no, part, segment, loss, valid
                     state, turn_no = role or "", turn_no + 1
 
         return _batches(rows(), _SEGMENTS)
@@ -140,7 +147,7 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
         .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     )
     return ordered.select("conv_id", "role", "text").mapInArrow(
-        run, "conv_id long, turn_no long, segment string, loss boolean, valid boolean"
+        run, "conv_id long, turn_no long, part long, segment string, loss boolean, valid boolean"
     )
 
 
@@ -153,8 +160,9 @@ _DIGESTS = pa.schema([
 def read_back(segments: DataFrame, template: Template = Template()) -> DataFrame:
     """Parse formatted conversations and digest what they say, one row per conversation.
 
-    ``segments`` must come straight from ``format_conversations``, whose
-    partitions hold whole conversations in order.  ``turns_sha256`` covers role,
+    ``segments`` come straight from ``format_conversations``, whose partitions
+    hold whole conversations in order; stored ones are first repartitioned by
+    ``conv_id`` and sorted by ``conv_id``, ``turn_no`` and ``part`` within partitions.  ``turns_sha256`` covers role,
     line feed, text, line feed of every turn (a NULL role is empty), and
     ``loss_sha256`` all text under the loss mask.
     """
