@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 from odflow.llm.storage import store
 
-# Comments, elements whose content is no text, and tags; an unclosed comment or element runs to the end.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|canvas|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+# A tag.  Quotes enclose only what follows an equals sign; no part is ever read twice.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+'|)|["'])*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Elements whose content is no text.  Without an end tag the first ones run to the end of the page, the others are ignored.
+_RAW = frozenset("script style textarea title iframe".split())
+_OPAQUE = _RAW | frozenset("noscript template select svg object canvas".split())
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -46,6 +45,10 @@ FURNITURE_NAMES = frozenset(
 )
 #: Furniture with this many times the running text of all that is outside furniture is taken for a wrapper of the page.
 WRAPPER_TIMES = 10
+#: Containers nested deeper belong to the path of the one at this depth.
+DEEPEST = 64
+# Elements that hold text themselves; others group blocks.
+_TEXT_TAGS = re.compile(r"(?:p|h\d?|li|ul|ol|dl|dt|dd|blockquote|pre|table|tbody|thead|tr|td|th|figure|figcaption)(?:\.|$)")
 _CLOSED_BY_BLOCK = frozenset(["p"])
 _SAME_CLOSES = frozenset("li dt dd tr td th option".split())
 
@@ -68,6 +71,7 @@ class Furniture:
 
     def __init__(self, tag: str, around: Furniture | None) -> None:
         self.tag, self.around = tag, around
+        self.depth: int = around.depth + 1 if around else 1
         self.running = 0
         self.holds: set[str] = set()  # "article" and "main" if such an element is inside
 
@@ -86,11 +90,12 @@ def _words(names: str) -> set[str]:
 
 def _container(tag: str, attributes: str, path: tuple[str, ...]) -> tuple[str, bool, bool]:
     """The generalised step an element adds to the path, whether it looks like furniture, and whether its names do."""
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
-    named = bool(found) and not FURNITURE_NAMES.isdisjoint(_words(" ".join(found.values())))
+    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
+    names = " ".join(found[a] for a in ("class", "id", "role") if a in found)
+    named = bool(names) and not (_TEXT_TAGS.fullmatch(tag) or FURNITURE_NAMES.isdisjoint(_words(names)))
     furniture = (
         tag in FURNITURE_TAGS
-        or bool(attributes and _HIDDEN.search(attributes))
+        or "hidden" in found or found.get("aria-hidden", "").lower() == "true" or bool(_NO_DISPLAY.search(found.get("style", "")))
         or tag == "header" and not any(step.startswith(("article", "main")) for step in path)
         or named and tag not in ("html", "body", "article", "main")
     )
@@ -122,11 +127,41 @@ def _without_furniture(found: list[tuple[Block, Furniture | None]]) -> list[Bloc
         opened.add(max(wrappers, key=lambda part: ("main" in part.holds, part.running)))
 
 
+def markup(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """``(start, end, closing, tag, attributes)`` of each piece of markup, in one pass over the page.
+
+    Comments, declarations and elements that hold no text come whole, without a
+    tag.  A tag that the page breaks off in is dropped with what follows, as
+    browsers do.
+    """
+    at, unclosed = html.find("<"), set()
+    while at >= 0:
+        if html.startswith(("<!", "<?"), at):
+            last = "-->" if html.startswith("<!--", at) else ">"
+            found = html.find(last, at + 2)
+            end = found + len(last) if found >= 0 else len(html)
+            yield at, end, False, "", ""
+        elif html[at + 1 : at + 2].isalpha() or html[at + 1 : at + 2] == "/" and html[at + 2 : at + 3].isalpha():
+            m = _TAG.match(html, at)
+            end, closing, tag, attributes = (m.end(), bool(m[1]), m[2].lower(), m[3]) if m else (len(html), False, "", "")
+            if tag in _OPAQUE and not closing and tag not in unclosed and not attributes.endswith("/"):
+                last = re.compile(f"</{tag}(?=[\\s/>])[^>]*+>", re.IGNORECASE).search(html, end)
+                if last or tag in _RAW:
+                    end, tag = last.end() if last else len(html), ""
+                else:
+                    unclosed.add(tag)
+            yield at, end, closing, "" if tag in _OPAQUE else tag, attributes
+        else:
+            end = at + 1
+        at = html.find("<", end)
+
+
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order, without those in page furniture."""
     out: list[tuple[Block, Furniture | None]] = []
     stack: list[tuple[str, tuple[str, ...], Furniture | None]] = []  # open containers: tag, path, furniture around
     pieces: list[str] = []
+    opened: dict[str, int] = defaultdict(int)  # open containers of each tag
     links = linked = at = 0
 
     def close_block() -> None:
@@ -139,47 +174,46 @@ def blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for m in _MARKUP.finditer(html):
-        if m.start() > at:
-            pieces.append(html[at : m.start()])
-            linked += (m.start() - at) * (links > 0)
-        at = m.end()
-        tag = (m[3] or "").lower()
+    for start, end, closing, tag, attributes in markup(html):
+        if start > at:
+            pieces.append(html[at:start])
+            linked += (start - at) * (links > 0)
+        at = end
         if not tag:
             continue
         if tag in INLINE:
             if tag == "a":
-                links = max(0, links - 1) if m[2] else 1
+                links = max(0, links - 1) if closing else 1
             elif tag == "br":
                 pieces.append(" ")
             continue
         close_block()
         links = 0
-        if m[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
+        if closing:
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
                     break
         elif tag not in VOID:
             if stack and (stack[-1][0] in _CLOSED_BY_BLOCK or stack[-1][0] == tag and tag in _SAME_CLOSES):
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             _, around, part = stack[-1] if stack else ("", (), None)
-            step, furniture, named = _container(tag, m[4], around)
+            step, furniture, named = _container(tag, attributes, around)
             if tag in ("article", "main") and not named:
                 holder = part
                 while holder:
                     holder.holds.add(tag)
                     holder = holder.around
-            if not m[4].endswith("/"):
-                stack.append((tag, (*around, step), Furniture(tag, part) if furniture else part))
+            if not attributes.endswith("/"):
+                path = (*around, step) if len(around) < DEEPEST else around
+                stack.append((tag, path, Furniture(tag, part) if furniture and (part is None or part.depth < DEEPEST) else part))
+                opened[tag] += 1
     pieces.append(html[at:])
     close_block()
     return _without_furniture(out)
 
 
-_TEXT_TAGS = re.compile(r"(?:p|h\d?|li|ul|ol|dl|dt|dd|blockquote|pre|table|tbody|thead|tr|td|th|figure|figcaption)(?:\.|$)")
-
-
 def _containers(path: tuple[str, ...]) -> tuple[str, ...]:
     """The path up to the innermost element that groups blocks."""
     n = len(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from odflow.llm import html_text
@@ -48,3 +50,44 @@ def test_title_lead_and_sections_around_the_container_stay():
 def test_pages_with_little_text_in_the_elected_container_use_their_own():
     page = f"<div class='post'><p>See below.</p></div><div class='report'>{BODY}<ul><li><a href='/source'>A source of the report</a></li></ul></div>"
     assert text(page, "div.post").split("\n")[::2] == ["See below.", "A source of the report"]
+
+
+@pytest.mark.parametrize(("part", "kept"), [
+    ("<h2 id='related-work'>Related work</h2>", "Related work"),
+    ("<h2 id='search'>How to search</h2>", "How to search"),
+    ("<table><tr><td class='share-price'>12.50</td></tr></table>", "12.50"),
+    ("<section aria-label='The hidden costs'><p>Costs.</p></section>", "Costs."),
+    ("<p data-note='display: none'>Shown.</p>", "Shown."),
+    ("<p>A<img alt=\"a 5\" screen\"> B</p>", "A B"),
+    ("<p title='1 > 0'>One <b>is</b> more, 0 < 1 &amp; 2<3.</p>", "One is more, 0 < 1 & 2<3."),
+    ("<p>Draw <svg class='i'/>this</p><select><option>x</option></select><select>", "Draw this"),
+    ("<SCRIPT>if (a</b) '<p>'</SCRIPT ><p>After.</p>", "After."),
+    ("<p hidden>No.</p><div style='display : none'><p>No.</p></div><div aria-hidden=true>No.</div>", None),
+    ("<!-- <p>no</p> --><!doctype x><?php echo 1 ?>", None),
+])
+def test_parts_of_an_article(part, kept):
+    assert text(f"<article>{STORY}{part}</article>") == "\n".join([TEXT, *([kept] if kept else [])])
+
+
+def test_a_page_that_breaks_off_keeps_what_came_before():
+    assert text(f"<article>{STORY}<a href='x") == TEXT
+    assert text(f"<article>{STORY}<script>var a = 1; <p>no</p>") == TEXT
+
+
+# Made-up broken pages: unclosed tags, quotes, comments and elements, and deep nesting.
+BROKEN = ["<a ", "<a b=\"", "<a b='x", "<div>", "</x>", "<div></p>", "<form>", "<select>", "<p class='menu'>a", "<nav><b>", "<!--", "<", "</", "<table><tr><td>x"]
+
+
+@pytest.mark.parametrize("piece", BROKEN)
+def test_time_grows_with_the_size_of_a_broken_page(piece):
+    def seconds(size: int) -> float:
+        page = f"<article>{STORY}" + "<i><div>" * (size // 16) + piece * (size // 2 // len(piece)) + "</article>"
+        best = float("inf")
+        for _ in range(2):
+            start = time.process_time()
+            text(page)
+            best = min(best, time.process_time() - start)
+        return best
+
+    small, large = seconds(125_000), seconds(1_000_000)
+    assert large < 20 * small + 1  # eight times the size; the square would be 64 times
