@@ -31,12 +31,12 @@ BLANKS = b" \t"
 STOPS = b".,;:!?\n\v\f\r"
 NO_LANGUAGE = "und"
 #: Sequences that one task builds subtrees of.
-BUDGET = 1_000_000
+BUDGET = 500_000
 #: First words are grouped by this many hash cells, which bounds the table of groups.
 CELLS = 1 << 20
 SPREAD = -1
 _RARE = -2
-_TEXT_BYTES = 1 << 23
+_TEXT_BYTES = 1 << 22
 _SALTS = 64
 
 
@@ -113,8 +113,8 @@ def _sequences(docs: DataFrame, groups: np.ndarray, spread: int, depth: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _TEXT_BYTES):
             numbers, goes_on, language, name, word = _symbols(batch)
-            names = zip(name.cast(pa.binary()).to_pylist(), word.to_pylist(), strict=True)
-            checksum = np.array([zlib.crc32(b"%b\0%b" % pair) for pair in names], dtype=np.int64)
+            names = zip(name.cast(pa.binary()), word, strict=True)
+            checksum = np.fromiter((zlib.crc32(b"%b\0%b" % (n.as_py(), w.as_py())) for n, w in names), np.int64, len(word))
             group = groups[checksum % CELLS]
             rare = group[numbers] == _RARE
             open_ = ~rare
