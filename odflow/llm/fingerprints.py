@@ -7,8 +7,10 @@ near the mean.  A document's fingerprint is its set of chunk digests with their
 lengths; how much of a document another one contains is the share of its
 characters whose chunks the other has too.
 
-Half of a short text may hold no whole chunk.  Short texts therefore have a
-second set of much smaller chunks, by which they are compared with each other.
+An edit inside a chunk changes its digest but not its beginning.  A chunk
+therefore has a digest for each of a few beginnings too, which stand for the
+text they add.  So texts too short for a whole chunk to survive an edit
+are still alike, by the same rule as all others.
 """
 
 from __future__ import annotations
@@ -25,14 +27,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from odflow.llm.arrow import in_pieces
 
 MIN_CHUNK, MEAN_CHUNK, MAX_CHUNK = 24, 64, 256
-#: Texts of fewer characters also have fine chunks; half of a longer one holds a whole chunk in any case.
-SHORT_TEXT = 2 * MAX_CHUNK
-MIN_FINE, MAX_FINE = 6, 24
-FINE = "+"  # begins the digests of fine chunks
+#: Ends of the beginnings of a chunk that have digests of their own, in bytes.
+BEGINNINGS = (12, 24, 48, 96, 192)
 _WINDOW = 32
 _GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, dtype=np.uint32)
 _RARE, _COMMON = np.uint32(0xFF000000), np.uint32(0xF0000000)
-_FINE_BITS = np.uint32(0x180)  # low bits depend on the last few bytes only
 
 Chunks = dict[str, int]
 
@@ -70,48 +69,34 @@ def cut_points(data: bytes) -> list[int]:
     return ends
 
 
-def fine_cut_points(data: bytes) -> list[int]:
-    """Ends of the fine chunks of ``data``; the last is its length."""
-    marks = np.flatnonzero((_gear_hashes(np.frombuffer(data, dtype=np.uint8)) & _FINE_BITS) == 0) + 1
-    ends, at = [], 0
-    for mark in [*marks.tolist(), len(data)]:
-        while mark - at > MAX_FINE:
-            at += MAX_FINE
-            ends.append(at)
-        if mark - at >= MIN_FINE or at < mark == len(data):
-            ends.append(mark)
-            at = mark
-    return ends
-
-
 def chunk_set(text: str) -> Chunks:
-    """Digest to length in bytes, for each distinct chunk of ``text``, fine ones of a short text included."""
+    """Digest to length in bytes, for each distinct chunk of ``text`` and its beginnings.
+
+    The length is what a beginning adds to the one before it, so that the
+    lengths of a chunk's digests add up to its own.
+    """
     data = text.encode("utf-8", "surrogatepass")
-    chunks = {}
-    for level, ends in (("", cut_points(data)), (FINE, fine_cut_points(data) if len(text) < SHORT_TEXT else [])):
-        at = 0
-        for end in ends:
-            chunks[level + blake2b(data[at:end], digest_size=6).hexdigest()] = end - at
-            at = end
+    chunks, start = {}, 0
+    for end in cut_points(data):
+        at, digest = start, blake2b(digest_size=6)
+        for stop in (*(start + n for n in BEGINNINGS if start + n < end), end):
+            digest.update(data[at:stop])
+            chunks[digest.hexdigest()] = stop - at
+            at = stop
+        start = end
     return chunks
 
 
 def fingerprint(chunks: Chunks) -> str:
-    """The chunk set as text: ``digest:length`` in digest order, fine chunks first."""
+    """The chunk set as text: ``digest:length`` in digest order."""
     return " ".join(f"{digest}:{length}" for digest, length in sorted(chunks.items()))
 
 
 def containment(chunks: Chunks, other: Chunks) -> float:
-    """Share of a document, by length, whose chunks ``other`` has; 1 for two empty texts.
-
-    Two short texts are compared by their fine chunks.
-    """
+    """Share of a document, by length, whose chunks ``other`` has; 1 for two empty texts."""
     if not chunks:
         return float(not other)
-    # "+" sorts before all digits, so a set with fine chunks has one as its least digest.
-    fine = min(chunks).startswith(FINE) and min(other, default="").startswith(FINE)
-    level = {digest: n for digest, n in chunks.items() if digest.startswith(FINE) == fine}
-    return sum(n for digest, n in level.items() if digest in other) / sum(level.values())
+    return sum(n for digest, n in chunks.items() if digest in other) / sum(chunks.values())
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranges: int | None = None) -> DataFrame:

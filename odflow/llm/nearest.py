@@ -82,13 +82,14 @@ def _search_shards(k: int):
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             shards, asks, ids, least, number = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2, 4, 5))
-            vectors = batch.column(3).flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1) if len(ids) else None
             cuts = np.flatnonzero((shards[1:] != shards[:-1]) | (asks[1:] != asks[:-1])) + 1
             for rows in np.split(np.arange(len(ids)), cuts) if len(ids) else ():
+                # Vectors of one shard are equally long, those of a batch need not be.
+                vectors = batch.column(3).slice(rows[0], len(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
                 if shards[rows[0]] != shard:
                     shard, tree, held = shards[rows[0]], None, []
                 if not asks[rows[0]]:
-                    held.append((ids[rows], vectors[rows]))
+                    held.append((ids[rows], vectors))
                     continue
                 if tree is None:
                     if not held:
@@ -96,9 +97,9 @@ def _search_shards(k: int):
                     tree = Tree(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]))
                 out = []
                 for low in range(0, len(rows), 256):
-                    some = rows[low : low + 256]
-                    for row, bounds in zip(some, tree.bounds(vectors[some]), strict=True):
-                        found = tree.search(int(ids[row]), vectors[row], bounds, k, int(least[row]))
+                    some = vectors[low : low + 256]
+                    for row, vector, bounds in zip(rows[low : low + 256], some, tree.bounds(some), strict=True):
+                        found = tree.search(int(ids[row]), vector, bounds, k, int(least[row]))
                         out += [(int(number[row]), int(ids[row]), other, -score) for score, other in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in out], pa.int64()) for i in range(4)], names=["number", "query_id", "vec_id", "score"]

@@ -11,6 +11,7 @@ beginnings that toxic documents hold far more often than chance allows.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -33,11 +34,11 @@ LOOK_ALIKES = {
     "у": "y", "х": "x", "ѕ": "s", "ј": "j", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p",
     "τ": "t", "υ": "u", "χ": "x", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
 }
-_UNSEEN = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])  # marks that do not show
-_FOLD = str.maketrans(
-    LOOK_ALIKES | {chr(0xFF41 + i): chr(97 + i) for i in range(26)}  # full-width a to z
-    | {c: " " for c in map(chr, range(128)) if not c.isalnum() and c not in "@$"}
-) | _UNSEEN
+# Marks that do not show, and strokes and accents set over a letter.
+_UNSEEN = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF, *range(0x300, 0x370)])
+# Punctuation, signs, separators and control characters of all scripts.
+_BETWEEN_WORDS = {c: " " for c in map(chr, range(0x20000)) if unicodedata.category(c)[0] in "PSZC"}
+_FOLD = str.maketrans(_BETWEEN_WORDS | LOOK_ALIKES | {chr(0xFF41 + i): chr(97 + i) for i in range(26)}) | _UNSEEN  # full-width a to z
 
 
 def fold(text: str) -> str:
@@ -83,8 +84,14 @@ def evidence(automaton: ahocorasick.Automaton | None, text: str) -> tuple[float,
             excused.append((start, end))
         else:
             best[start] = max(weight, best.get(start, 0.0))
-    total = sum(w for at, w in best.items() if not any(low <= at <= high for low, high in excused))
-    words = folded.count(" ") if total else 1
+    excused.sort(reverse=True)
+    total, reach = 0.0, 0
+    for at, weight in sorted(best.items()):
+        while excused and excused[-1][0] <= at:
+            reach = max(reach, excused.pop()[1])
+        if at >= reach:  # the space that ends an exception begins the next word
+            total += weight
+    words = len(folded.split()) if total else 1
     return float(np.log1p(total)), float(np.log1p(100 * total / max(words, 20)))
 
 

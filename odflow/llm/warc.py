@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from odflow.llm.storage import new_folder, store
 
 END = "\r\n\r\n"
-_BLOCK = 1 << 20
+_PACKED, _BLOCK = 1 << 16, 1 << 20
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP = 31
 
 
@@ -65,6 +67,7 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, dat
     payload = F.when(again, F.lit("")).otherwise(F.col("html"))
     fields = {
         "WARC-Record-ID": F.concat(F.lit("<urn:page:"), F.coalesce(page, F.lit("")), F.lit(">")),
+        "WARC-Profile": F.when(again, F.lit(SAME_PAYLOAD)),
         "WARC-Refers-To": F.when(again, F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": F.regexp_replace("url", r"[\r\n]", ""),
@@ -79,39 +82,45 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, dat
 
 
 class _Inflated:
-    """Forward-only reader of a gzip file's content, whatever its members."""
+    """Forward-only reader of a gzip file's content, whatever its members; holds about a block of it."""
 
     def __init__(self, raw: BinaryIO) -> None:
-        self.raw, self.held, self.inflate = raw, b"", zlib.decompressobj(_GZIP)
+        self.raw, self.inflate = raw, zlib.decompressobj(_GZIP)
+        self.held, self.at = b"", 0
 
     def _more(self) -> bool:
-        packed = self.inflate.unused_data if self.inflate.eof else b""
-        packed = packed or self.raw.read(_BLOCK)
-        if not packed:
-            return False
-        if self.inflate.eof:
-            self.inflate = zlib.decompressobj(_GZIP)
-        self.held += self.inflate.decompress(packed)
+        """Inflate another block behind what is held and not yet read."""
+        block = b""
+        while not block:
+            packed = self.inflate.unconsumed_tail
+            if self.inflate.eof:
+                packed, self.inflate = self.inflate.unused_data, zlib.decompressobj(_GZIP)
+            packed = packed or self.raw.read(_PACKED)
+            block = self.inflate.decompress(packed, _BLOCK) if packed else self.inflate.flush()
+            if not packed and not block:
+                return False
+        self.held, self.at = self.held[self.at :] + block, 0
         return True
 
     def header(self) -> bytes | None:
         """Up to and with the next blank line; None at the end of the file."""
         looked = 0
-        while (at := self.held.find(b"\r\n\r\n", max(0, looked - 3))) < 0:
-            looked = len(self.held)
+        while (end := self.held.find(b"\r\n\r\n", self.at + looked)) < 0:
+            looked = max(0, len(self.held) - self.at - 3)
             if not self._more():
-                if self.held.strip():
+                if self.held[self.at :].strip():
                     raise ValueError("the archive ends inside a record's header")
                 return None
-        out, self.held = self.held[: at + 4], self.held[at + 4 :]
+        out, self.at = self.held[self.at : end + 4], end + 4
         return out
 
     def read(self, n: int) -> Iterator[bytes]:
         """The next ``n`` bytes in blocks."""
         while n:
-            if not self.held and not self._more():
+            if self.at == len(self.held) and not self._more():
                 raise ValueError("the archive ends inside a record")
-            block, self.held = self.held[:n], self.held[n:]
+            block = self.held[self.at : self.at + n]
+            self.at += len(block)
             n -= len(block)
             yield block
 
@@ -131,7 +140,7 @@ def rewrite(source: BinaryIO, target: BinaryIO, index: BinaryIO) -> int:
     while (header := stream.header()) is not None:
         fields = fields_of(header)
         pack, length = zlib.compressobj(6, zlib.DEFLATED, _GZIP), 0
-        for block in (header, *stream.read(int(fields["content-length"]))):
+        for block in chain([header], stream.read(int(fields["content-length"]))):
             length += target.write(pack.compress(block))
         if b"".join(stream.read(4)) != b"\r\n\r\n":
             raise ValueError("a record does not end where its length says")

@@ -1,4 +1,4 @@
-"""Fingerprints of short texts."""
+"""Fingerprints of short and long texts."""
 
 from __future__ import annotations
 
@@ -20,3 +20,12 @@ def test_half_edited_short_texts_stay_alike(length):
         near_next.append(fingerprints.containment(own, fingerprints.chunk_set(other)))
     assert sum(share > 0 for share in near_edited) >= 0.98 * len(near_edited)
     assert max(near_next) < 0.2
+
+
+def test_one_rule_for_all_lengths():
+    rng = random.Random(1)
+    text = " ".join(f"w{rng.randrange(3000)}" for _ in range(400))
+    for length in range(100, 1500, 50):
+        own, longer = fingerprints.chunk_set(text[:length]), fingerprints.chunk_set(text[: length + 40])
+        assert fingerprints.containment(own, longer) > 0.6
+        assert sum(own.values()) == length  # all chunks differ here
