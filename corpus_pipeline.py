@@ -3,16 +3,19 @@
 The stages drop toxic documents, drop lines that many documents repeat, keep one
 document of each near-duplicate group, order what is left by the target weights
 of its sources and pack it into token sequences.  Each stage's result is written
-as Parquet and read again by the next, so a failed run loses one stage at most.
+as Parquet and read again by the next.  A run that is given a folder can be
+repeated after a failure and goes on after the last finished stage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.llm import line_dedup, mixing, near_duplicates, packing, queries, toxicity
-from odflow.llm.storage import store
+from odflow.llm.storage import discard, finished, new_folder, passing_tables, write
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder and return the packed pieces."""
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name).rows
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder and return the packed pieces.
+
+    ``folder`` names this run and keeps its results; it has to be one that all
+    machines see.  A run with the folder of an earlier one takes over that one's
+    last finished stage, so use a new folder for new documents.  Without it,
+    every run starts from the documents.
+
+    A stage's result is deleted when the next one is written.  Results that an
+    earlier run left are not, nor are parts of a stage that it broke off in.
+    """
+    folder = (folder or new_folder(spark, "pipeline")).rstrip("/")
+    docs, before, start = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet"), None, 0
+    for number in range(len(STAGES), 0, -1):
+        if done := finished(spark, f"{folder}/{number}-{STAGES[number - 1][0]}-*"):
+            docs, start = spark.read.parquet(done), number
+            break
+    for number, (name, stage) in enumerate(STAGES[start:], start + 1):
+        with passing_tables(spark):
+            result = write(stage(spark, docs, sf_dir), f"{folder}/{number}-{name}-{uuid.uuid4().hex}")
+        if before:
+            discard(spark, before)
+        docs, before = result.rows, result
     return docs
