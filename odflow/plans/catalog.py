@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.config import AS_WRITTEN, DEFAULT, JOURNEY_BASIS, Options
-from odflow.operators import bookings, classify, journeys, masters, routes, traffic, trips
+from odflow.operators import bookings, classify, itineraries, journeys, masters, routes, traffic, trips
 from odflow.operators.masters import Masters, prepare_masters
 from odflow.plans.od import classified, derive_od
 from odflow.session import table_home
@@ -450,6 +450,21 @@ def booking_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trips.booking_curve(_segments(spark, sf_dir))
 
 
+def online_trip_od(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The parts of each trip that the home carrier flies, and the carriers before and after."""
+    return trips.online_stretches(*_both(spark, sf_dir))
+
+
+def backtrack_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Airport pairs whose legs lead travellers away from their destination."""
+    return trips.backtrack_candidates(*_both(spark, sf_dir))
+
+
+def broken_itineraries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Legs that no longer connect since their booking was changed."""
+    return itineraries.broken_itineraries(_segments(spark, sf_dir), _changes(spark, sf_dir))
+
+
 # --- change data capture, history and validation ----------------------------
 
 

@@ -1,6 +1,6 @@
 """Pairs of (query function, reference SQL) compared by the tests."""
 
-from odflow.operators import bookings, cleaning, history, masters, routes, traffic
+from odflow.operators import bookings, cleaning, history, itineraries, masters, routes, traffic
 from odflow.plans import catalog, od_sql
 
 PAIRS = {
@@ -61,6 +61,7 @@ PAIRS = {
     "open_jaw_journeys": (catalog.open_jaw_journeys, bookings.OPEN_JAW_JOURNEYS_SQL),
     "sequence_tie_audit": (catalog.sequence_tie_audit, bookings.SEQUENCE_TIE_AUDIT_SQL),
     "segment_history": (catalog.segment_history, history.SEGMENT_HISTORY_SQL),
+    "broken_itineraries": (catalog.broken_itineraries, itineraries.BROKEN_ITINERARIES_SQL),
     "segment_clean": (catalog.segment_clean, cleaning.SEGMENT_CLEAN_SQL),
     "od_output_change_feed": (catalog.od_output_change_feed, od_sql.od_change_feed_sql()),
     "scan_segments": (catalog.scan_segments, od_sql.SCAN_SEGMENTS_SQL),

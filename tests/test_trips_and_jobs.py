@@ -3,15 +3,18 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import data_root
 from odflow.config import DEFAULT
-from odflow.operators import trips
+from odflow.operators import itineraries, trips
+from odflow.operators.cleaning import clean_segments
 from odflow.operators.journeys import booking_journeys
+from odflow.operators.masters import prepare_masters
 from odflow.plans import catalog
 from odflow.plans.od import read_output, run_od_job, run_od_job_on
-from odflow.sources.tables import SEGMENTS, read_inputs_at
+from odflow.sources.tables import DISTANCES, EXCEPTIONS, LOCATIONS, SEGMENTS, read_changes, read_inputs, read_inputs_at
 
 LOADED = datetime.datetime(2026, 1, 1, 12)
 
@@ -84,3 +87,48 @@ def test_second_run_of_a_stream_goes_on_from_its_checkpoint(spark, tmp_path):
     source.write.mode("append").parquet(str(folder / "pnr_segments.parquet"))
     second = {tuple(r) for r in catalog.stream_route_counts(spark, str(folder)).collect()}
     assert second == {(o, d, 2 * legs, 2 * pax) for o, d, legs, pax in first}
+
+
+def by_carrier(booking, carriers, airports, day=1):
+    """Made-up legs of one booking through ``airports``, one carrier per leg."""
+    return [(booking, i, o, d, datetime.date(2026, 3, day), c, c, 1, "Y", 2, None, LOADED)
+            for i, (c, o, d) in enumerate(zip(carriers, airports, airports[1:], strict=False), 1)]
+
+
+@pytest.fixture
+def masters(spark):
+    """Airports without coordinates and published distances to ZZZ and from AAA."""
+    distances = [("AAA", "ZZZ", 100.0), ("BBB", "ZZZ", 300.0), ("CCC", "ZZZ", 50.0), ("AAA", "CCC", 70.0)]
+    return prepare_masters(
+        spark.createDataFrame([(o, d, km) for o, d, km in distances], DISTANCES), spark.createDataFrame([], LOCATIONS),
+        spark.createDataFrame([("AAA", "BBB"), ("AAA", "BBB"), ("BBB", "AAA")], EXCEPTIONS), DEFAULT)
+
+
+def test_stretches_are_as_long_as_possible(spark, masters):
+    rows = by_carrier("a", ["XX", "EY", "EY", "YY", "EY"], ["DDD", "AAA", "BBB", "CCC", "BBB", "AAA"]) + by_carrier("b", ["XX"], ["AAA", "BBB"])
+    rows += by_carrier("c", ["EY"], ["AAA", None])  # set aside: an airport is missing
+    found = trips.online_stretches(spark.createDataFrame(rows, SEGMENTS), masters).orderBy("stretch_nbr").collect()
+    assert list(map(tuple, found)) == [
+        ("a", 1, 1, 2, "AAA", "CCC", 70.0, "XX", "YY", "DDD", "AAA", 2),
+        ("a", 1, 2, 1, "BBB", "AAA", None, "YY", None, "DDD", "AAA", 2)]
+
+
+def test_backtracks_lead_away_from_the_destination(spark, masters):
+    rows = by_carrier("a", ["EY"] * 3, ["AAA", "BBB", "CCC", "ZZZ"]) + by_carrier("b", ["EY"] * 2, ["AAA", "BBB", "ZZZ"])
+    rows += by_carrier("round", ["EY"] * 2, ["AAA", "BBB", "AAA"]) + by_carrier("unknown", ["EY"] * 2, ["AAA", "BBB", "QQQ"])
+    found = trips.backtrack_candidates(spark.createDataFrame(rows, SEGMENTS), masters).collect()
+    assert list(map(tuple, found)) == [("AAA", "BBB", 2, 2, 1.0, 200.0, True)]
+
+
+def test_only_changes_break_itineraries(spark):
+    folder = os.path.join(data_root(), "odd")
+    assert catalog.broken_itineraries(spark, folder).join(read_changes(spark, folder), "PNRHash", "left_anti").isEmpty()
+    assert itineraries.broken_itineraries(read_inputs(spark, folder).segments, read_changes(spark, folder).limit(0)).isEmpty()
+
+
+def test_each_own_leg_is_in_one_stretch(spark):
+    folder = os.path.join(data_root(), "odd")
+    found = catalog.online_trip_od(spark, folder).persist()
+    own = clean_segments(read_inputs(spark, folder).segments)[0].where("OPT_ALN_CD = 'EY'").count()
+    assert found.agg(F.sum("legs")).first()[0] == own
+    assert found.where("from_carrier = 'EY' or to_carrier = 'EY'").isEmpty()
