@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from compare import data_root
+from odflow.config import DEFAULT
 from odflow.plans import catalog
+from odflow.sources.sinks import booking_bucket
 
 
 def _plan(df) -> str:
@@ -36,3 +38,33 @@ def test_booking_aggregates_are_partial(spark):
     segs = catalog._segments(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan(booking_stats(segs))
     assert "partial_min" in plan and "partial_max" in plan
+
+
+def _inputs_of(spark, folder):
+    from odflow.sources.tables import read_changes, read_inputs
+
+    base = os.path.join(data_root(), folder)
+    return read_inputs(spark, base).segments, read_changes(spark, base)
+
+
+def _same(a, b):
+    return a.columns == b.columns and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stored_segments_are_shuffled_once_by_a_write_and_once_by_a_merge(spark):
+    from odflow.operators.cdc import apply_changes, apply_changes_within, as_state, latest_changes, segment_dedup_latest
+    from odflow.plans.refresh import latest_by_bucket
+    from odflow.sources.sinks import BUCKET
+
+    segments, changes = _inputs_of(spark, "odd")
+    latest = latest_by_bucket(segments, 64)
+    assert _plan(latest).count("Exchange") == 1
+    few = DEFAULT.with_(hot_booking_rows=5)
+    for found in (latest, latest_by_bucket(segments, 64, few)):
+        assert _same(found.drop(BUCKET), segment_dedup_latest(segments))
+    state = as_state(latest, [BUCKET])
+    named = latest_changes(changes.where("PNRHash is not null and SEG_SEQ_NBR is not null"))
+    last = named.withColumn(BUCKET, booking_bucket(F.col("PNRHash"), 64)).localCheckpoint()
+    merged = apply_changes_within(state.localCheckpoint(), last, [BUCKET])
+    assert _plan(merged).count("Exchange") == 1
+    assert _same(merged.drop(BUCKET), apply_changes(state.drop(BUCKET), changes.where("PNRHash is not null and SEG_SEQ_NBR is not null")))
