@@ -68,3 +68,17 @@ def test_stored_segments_are_shuffled_once_by_a_write_and_once_by_a_merge(spark)
     merged = apply_changes_within(state.localCheckpoint(), last, [BUCKET])
     assert _plan(merged).count("Exchange") == 1
     assert _same(merged.drop(BUCKET), apply_changes(state.drop(BUCKET), changes.where("PNRHash is not null and SEG_SEQ_NBR is not null")))
+
+
+def test_refresh_leaves_rows_of_other_bookings_where_they_lie(spark):
+    from odflow.plans.refresh import split_by_booking
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4), ("a", 5)], "PNR string, n int")
+    keys = spark.createDataFrame([("a",), (None,), ("x",)], "_key string")
+    # The hash of "b" is listed as if it were that of a changed booking.
+    hashes = keys.union(spark.createDataFrame([("b",)], "_key string")).select(F.xxhash64("_key").alias("_hash"))
+    for listed in (hashes, None):
+        named, others = split_by_booking(rows, "PNR", keys, listed)
+        assert sorted(r.n for r in named.collect()) == [1, 3, 5]
+        assert sorted(r.n for r in others.collect()) == [2, 4]
+    assert "LeftAnti, BuildRight" in _plan(split_by_booking(rows, "PNR", keys, hashes)[1])
