@@ -70,6 +70,16 @@ def test_stored_segments_are_shuffled_once_by_a_write_and_once_by_a_merge(spark)
     assert _same(merged.drop(BUCKET), apply_changes(state.drop(BUCKET), changes.where("PNRHash is not null and SEG_SEQ_NBR is not null")))
 
 
+def test_clean_segments_shuffles_the_rows_once(spark):
+    from odflow.operators.cleaning import clean_segments
+
+    segments, _ = _inputs_of(spark, "odd")
+    tables = clean_segments(segments)
+    assert [_plan(t).count("Exchange") for t in tables] == [1, 1]
+    in_parts = clean_segments(segments, DEFAULT.with_(hot_booking_rows=5))
+    assert all(_same(whole, part) for whole, part in zip(tables, in_parts, strict=True))
+
+
 def test_refresh_leaves_rows_of_other_bookings_where_they_lie(spark):
     from odflow.plans.refresh import split_by_booking
 
